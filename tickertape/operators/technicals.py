@@ -10,14 +10,21 @@ bounded groups, vectorised with pandas.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickertape.functions.numeric import PRICE
 
+# The per-ticker pandas functions travel with each task, so Python workers need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def by_ticker() -> Window:
     return Window.partitionBy("ticker").orderBy("price_date")
@@ -197,7 +204,7 @@ RSI_SCHEMA = T.StructType([
 ])
 
 
-def _rsi_group(pdf: pd.DataFrame, rows: int = 14) -> pd.DataFrame:
+def _wilder_rsi(pdf: pd.DataFrame, rows: int) -> pd.DataFrame:
     pdf = pdf.sort_values("price_date")
     x = pdf["close_price"].astype(float).to_numpy()
     n = len(x)
@@ -219,7 +226,9 @@ def _rsi_group(pdf: pd.DataFrame, rows: int = 14) -> pd.DataFrame:
     return out.astype({"avg_gain": "float64", "avg_loss": "float64", "rsi": "float64"})
 
 
-def rsi(fact: DataFrame) -> DataFrame:
-    """14-bar relative strength index with Wilder's recursive smoothing."""
-    rows = fact.select("ticker", "price_date", F.col("close_price").cast("double"))
-    return rows.groupBy("ticker").applyInPandas(_rsi_group, RSI_SCHEMA)
+def rsi(fact: DataFrame, rows: int = 14) -> DataFrame:
+    """Relative strength index over ``rows`` bars with Wilder's recursive smoothing."""
+    def per_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _wilder_rsi(pdf, rows)
+    closes = fact.select("ticker", "price_date", F.col("close_price").cast("double"))
+    return closes.groupBy("ticker").applyInPandas(per_ticker, RSI_SCHEMA)

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertape.operators import audits, current, dashboard, quality
+from tickertape.operators import audits, current, dashboard, learning, quality, returns, technicals
 from tickertape.operators.marts import ticker_dimension as dimension_of
 from tickertape.operators.metrics import bar_metrics as metrics_of
 from tickertape.operators.staging import quarantine_invalid_bars as quarantine_of
@@ -19,6 +19,7 @@ from tickertape.operators.staging import staged_bars as staged_of
 from tickertape.plans import pipeline
 from tickertape.session import run_dir, table_path
 from tickertape.sources.tables import publish_table, read_input, reload_raw_bars
+from tickertape.streaming import jobs as streams
 
 # Reporting times used by the published freshness, history and staleness queries.
 FRESHNESS_AS_OF = dt.datetime(2027, 1, 9, 6, 0, 0)
@@ -26,6 +27,8 @@ HISTORY_AS_OF = dt.datetime(2027, 1, 5, 0, 0, 0)
 STALE_AS_OF_DATE = dt.date(2026, 12, 31)
 STALE_SESSIONS = 5
 INCREMENTAL_CUTOFF = dt.date(2026, 7, 1)
+# Bars before this date train the direction classifier; later bars are held out.
+CLASSIFIER_TRAIN_BEFORE = dt.date(2025, 1, 1)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +230,189 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.request_validation(_requests(spark, data_dir), _fact(spark, data_dir))
 
 
+def request_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.request_correlation_matrix(current_fact_rows(spark, data_dir), _requests(spark, data_dir))
+
+
+# Analytics over current bars: one valid bar per ticker and date.
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_fact_rows(spark, data_dir)
+
+
+def rolling_volatility_30(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.rolling_volatility(_current(spark, data_dir), 30)
+
+
+def bollinger_bands_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.bollinger_bands(_current(spark, data_dir), 20)
+
+
+def average_true_range_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.average_true_range(_current(spark, data_dir), 14)
+
+
+def fifty_two_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.fifty_two_week_range(_current(spark, data_dir))
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.volume_spikes(_current(spark, data_dir))
+
+
+def opening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.opening_gaps(_current(spark, data_dir))
+
+
+def volume_weighted_price_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.volume_weighted_price(_current(spark, data_dir), 20)
+
+
+def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.moving_average_crossovers(_current(spark, data_dir))
+
+
+def momentum_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.momentum_streaks(_current(spark, data_dir))
+
+
+def fill_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.fill_missing_sessions(_current(spark, data_dir), audits.session_days(_calendar(spark, data_dir)))
+
+
+def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.exponential_moving_averages(_current(spark, data_dir))
+
+
+def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technicals.rsi(_current(spark, data_dir))
+
+
+def daily_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.daily_market_breadth(_current(spark, data_dir))
+
+
+def sector_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.sector_daily_returns(_current(spark, data_dir), _reference(spark, data_dir))
+
+
+def sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.sector_summary(_current(spark, data_dir), _reference(spark, data_dir))
+
+
+def top_movers_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.top_movers(_current(spark, data_dir), 5)
+
+
+def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.weekly_bars(_current(spark, data_dir))
+
+
+def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.monthly_bars(_current(spark, data_dir))
+
+
+def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.monthly_returns(_current(spark, data_dir))
+
+
+def annual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.annual_returns(_current(spark, data_dir))
+
+
+def sector_rotation_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.sector_rotation(returns.monthly_returns(_current(spark, data_dir)), _reference(spark, data_dir))
+
+
+def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.equal_weight_index(_current(spark, data_dir))
+
+
+def return_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.return_category_counts(_current(spark, data_dir))
+
+
+def risk_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.risk_return_summary(_current(spark, data_dir))
+
+
+def annual_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = _current(spark, data_dir)
+    return returns.annual_excess_returns(returns.annual_returns(fact), fact)
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.max_drawdown(_current(spark, data_dir))
+
+
+def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.drawdown_series(_current(spark, data_dir))
+
+
+def beta_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.beta_to_benchmark(_current(spark, data_dir))
+
+
+def relative_strength_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.relative_strength(_current(spark, data_dir))
+
+
+def rolling_benchmark_correlation_60(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.rolling_benchmark_correlation(_current(spark, data_dir), 60)
+
+
+def value_at_risk_95(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.value_at_risk(_current(spark, data_dir), 0.95)
+
+
+def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returns.approx_return_quantiles(_current(spark, data_dir))
+
+
+def kmeans_return_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.kmeans_return_profiles(_current(spark, data_dir))
+
+
+def return_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.return_direction_classifier(_current(spark, data_dir), CLASSIFIER_TRAIN_BEFORE)
+
+
+# Streams: the landed bar files are the stream source; each run gets fresh
+# output and checkpoint folders in the shared folder and drains what has landed.
+
+LANDED_BARS = "bar_feed.parquet"
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = run_dir(spark, job)
+    return table_path(root, "table"), table_path(root, "checkpoint")
+
+
+def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_staged_bars(spark, data_dir, *_stream_dirs(spark, "stream-staged"),
+        pattern=LANDED_BARS)
+
+
+def stream_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_current_bars(spark, data_dir, *_stream_dirs(spark, "stream-current"),
+        pattern=LANDED_BARS)
+
+
+def stream_load_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_load_volume_hourly(spark, data_dir, *_stream_dirs(spark, "stream-hourly"),
+        pattern=LANDED_BARS)
+
+
+def stream_latest_bar_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_latest_bar_per_ticker(spark, data_dir, *_stream_dirs(spark, "stream-latest"),
+        pattern=LANDED_BARS)
+
+
+def stream_batch_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_batch_quality_counts(spark, data_dir, *_stream_dirs(spark, "stream-quality"),
+        pattern=LANDED_BARS)
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily price fact, without publishing it."""
     return _fact(spark, data_dir)

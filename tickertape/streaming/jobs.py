@@ -29,9 +29,11 @@ from tickertape.plans.incremental import latest_version, path_exists
 from tickertape.sources.tables import RAW_BARS
 
 
-def read_landed_bars(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_landed_bars(spark: SparkSession, landing: str, pattern: str = "*.parquet",
+                     files_per_batch: int = 1) -> DataFrame:
+    """Bar files landing in the folder ``landing`` whose names match ``pattern``."""
     return (spark.readStream.schema(RAW_BARS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+            .option("pathGlobFilter", pattern).parquet(landing))
 
 
 def _run(writer, available_now: bool = True):
@@ -40,9 +42,10 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def stream_staged_bars(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
+def stream_staged_bars(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                       pattern: str = "*.parquet") -> DataFrame:
     """Append the staged rows of newly landed files to a Parquet table."""
-    staged = staged_bars(read_landed_bars(spark, landing))
+    staged = staged_bars(read_landed_bars(spark, landing, pattern))
     _run(staged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", target).outputMode("append"))
     return spark.read.parquet(target)
@@ -61,10 +64,11 @@ def _versioned_merge(table: str, merge: Callable[[DataFrame, DataFrame], DataFra
     return apply
 
 
-def stream_current_bars(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def stream_current_bars(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       pattern: str = "*.parquet") -> DataFrame:
     """Upsert every micro-batch into the current-bar table, newest delivery winning."""
     merge = lambda current, batch: merge_current_bars(current, batch)
-    _run(read_landed_bars(spark, landing).writeStream.option("checkpointLocation", checkpoint)
+    _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(_versioned_merge(table, merge)))
     return spark.read.parquet(latest_version(spark, table))
 
@@ -80,12 +84,13 @@ def latest_valid_bars(rows: DataFrame) -> DataFrame:
     return picked.select(*[F.col(f"_b.{c}").alias(c) for c in LATEST_COLUMNS])
 
 
-def stream_latest_bar_per_ticker(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def stream_latest_bar_per_ticker(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       pattern: str = "*.parquet") -> DataFrame:
     """Keep the latest valid bar of every ticker as bars stream in."""
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         keep = batch.select(*LATEST_COLUMNS)
         return latest_valid_bars(current.select(*LATEST_COLUMNS).unionByName(keep))
-    stream = read_landed_bars(spark, landing)
+    stream = read_landed_bars(spark, landing, pattern)
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_versioned_merge(table, merge)))
     return spark.read.parquet(latest_version(spark, table))
 
@@ -110,9 +115,10 @@ def hourly_report(partials: DataFrame) -> DataFrame:
         F.count_distinct("ticker").alias("tickers"), F.sum("null_close").alias("null_close"))
 
 
-def stream_load_volume_hourly(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def stream_load_volume_hourly(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       pattern: str = "*.parquet") -> DataFrame:
     """Rows, loads, tickers and missing closes per hour of load time."""
-    _run(read_landed_bars(spark, landing).writeStream.option("checkpointLocation", checkpoint)
+    _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(_partials(table, hourly_partials)))
     return hourly_report(spark.read.parquet(table).drop("batch_id"))
 
@@ -132,8 +138,9 @@ def quality_report_from(partials: DataFrame) -> DataFrame:
     return partials.groupBy("load_id").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
 
 
-def stream_batch_quality_counts(spark: SparkSession, landing: str, table: str, checkpoint: str) -> DataFrame:
+def stream_batch_quality_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       pattern: str = "*.parquet") -> DataFrame:
     """Per delivery, rows failing staging or the raw not-null checks."""
-    _run(read_landed_bars(spark, landing).writeStream.option("checkpointLocation", checkpoint)
+    _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(_partials(table, quality_partials)))
     return quality_report_from(spark.read.parquet(table).drop("batch_id"))
