@@ -290,3 +290,147 @@ def annual_excess_returns(annual: DataFrame, fact: DataFrame) -> DataFrame:
     excess = (F.col("return_pct") - F.col("bench_return_pct")).cast(PRICE)
     return joined.select("ticker", "year", "return_pct", "bench_return_pct", excess.alias("excess_pct"),
                          F.when(excess.isNotNull(), excess > 0).alias("beat_benchmark"))
+
+
+# Reference SQL of the exact measures, each over a relation named current_fact.
+
+DAILY_MARKET_BREADTH_SQL = """
+SELECT price_date, count(*) AS tickers,
+       count(*) FILTER (WHERE daily_return_pct > 0) AS advancers,
+       count(*) FILTER (WHERE daily_return_pct < 0) AS decliners,
+       count(*) FILTER (WHERE daily_return_pct = 0) AS unchanged,
+       count(*) FILTER (WHERE daily_return_pct IS NULL) AS no_return,
+       count(*) FILTER (WHERE daily_return_pct > 0) - count(*) FILTER (WHERE daily_return_pct < 0)
+           AS advance_decline
+FROM current_fact
+WHERE NOT starts_with(ticker, '^')
+GROUP BY price_date
+"""
+
+_RESAMPLED_SQL = """
+SELECT ticker, {start} AS {label},
+       arg_min_null(open_price, price_date) AS open_price, max(high_price) AS high_price,
+       min(low_price) AS low_price, arg_max_null(close_price, price_date) AS close_price,
+       sum(volume) AS volume, count(*) AS bars
+FROM current_fact
+GROUP BY ALL
+"""
+
+WEEKLY_BARS_SQL = _RESAMPLED_SQL.format(start="CAST(date_trunc('week', price_date) AS DATE)", label="week_start")
+MONTHLY_BARS_SQL = _RESAMPLED_SQL.format(start="CAST(date_trunc('month', price_date) AS DATE)", label="month_start")
+
+MONTHLY_RETURNS_SQL = """
+SELECT ticker, month_start, month_close, prev_close,
+       CASE WHEN prev_close <> 0
+            THEN CAST(round((month_close - prev_close) * 100 / CAST(prev_close AS DECIMAL(38, 20)), 2)
+                      AS DECIMAL(18, 2)) END AS return_pct
+FROM (
+    SELECT *, lag(month_close) OVER (PARTITION BY ticker ORDER BY month_start) AS prev_close
+    FROM (SELECT ticker, CAST(date_trunc('month', price_date) AS DATE) AS month_start,
+                 arg_max(close_price, price_date) AS month_close
+          FROM current_fact GROUP BY ALL) AS months
+) AS framed
+"""
+
+ANNUAL_RETURNS_SQL = """
+SELECT ticker, year, year_close, prev_close,
+       CASE WHEN prev_close <> 0
+            THEN CAST(round((year_close - prev_close) * 100 / CAST(prev_close AS DECIMAL(38, 20)), 2)
+                      AS DECIMAL(18, 2)) END AS return_pct,
+       bars
+FROM (
+    SELECT *, lag(year_close) OVER (PARTITION BY ticker ORDER BY year) AS prev_close
+    FROM (SELECT ticker, CAST(year(price_date) AS INTEGER) AS year,
+                 arg_max(close_price, price_date) AS year_close, count(*) AS bars
+          FROM current_fact GROUP BY ALL) AS years
+) AS framed
+"""
+
+TOP_MOVERS_BY_DATE_SQL = """
+SELECT price_date, side, CAST(rank AS INTEGER) AS rank, ticker, daily_return_pct
+FROM (
+    SELECT price_date, 'gainer' AS side, ticker, daily_return_pct,
+           row_number() OVER (PARTITION BY price_date ORDER BY daily_return_pct DESC, ticker) AS rank
+    FROM current_fact WHERE daily_return_pct IS NOT NULL AND NOT starts_with(ticker, '^')
+    UNION ALL
+    SELECT price_date, 'loser' AS side, ticker, daily_return_pct,
+           row_number() OVER (PARTITION BY price_date ORDER BY daily_return_pct ASC, ticker) AS rank
+    FROM current_fact WHERE daily_return_pct IS NOT NULL AND NOT starts_with(ticker, '^')
+) AS ranked
+WHERE rank <= 5
+"""
+
+RETURN_CATEGORY_COUNTS_SQL = """
+SELECT ticker, count(*) AS bars,
+       count(*) FILTER (WHERE daily_return_category = 'strong_up') AS strong_up,
+       count(*) FILTER (WHERE daily_return_category = 'up') AS up,
+       count(*) FILTER (WHERE daily_return_category = 'flat') AS flat,
+       count(*) FILTER (WHERE daily_return_category = 'down') AS down,
+       count(*) FILTER (WHERE daily_return_category = 'strong_down') AS strong_down,
+       count(*) FILTER (WHERE daily_return_pct IS NULL) AS no_return
+FROM current_fact
+GROUP BY ticker
+"""
+
+DRAWDOWN_SERIES_SQL = """
+SELECT ticker, price_date, close_price, running_peak,
+       CASE WHEN running_peak <> 0
+            THEN CAST((running_peak - close_price) * 100 AS DOUBLE) / CAST(running_peak AS DOUBLE) END
+           AS drawdown_pct
+FROM (SELECT ticker, price_date, close_price,
+             max(close_price) OVER (PARTITION BY ticker ORDER BY price_date
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_peak
+      FROM current_fact) AS peaked
+"""
+
+MAX_DRAWDOWN_SQL = """
+WITH peaked AS (
+    SELECT ticker, price_date, close_price,
+           max(close_price) OVER (PARTITION BY ticker ORDER BY price_date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+    FROM current_fact
+),
+drawn AS (
+    SELECT *, (peak - close_price) * 100 / CAST(peak AS DECIMAL(38, 20)) AS dd
+    FROM peaked WHERE peak <> 0
+),
+worst AS (
+    SELECT ticker, max(dd) AS max_dd FROM drawn GROUP BY ticker
+),
+trough AS (
+    SELECT d.ticker, min(d.price_date) AS trough_date
+    FROM drawn AS d JOIN worst AS w ON d.ticker = w.ticker AND d.dd = w.max_dd
+    GROUP BY d.ticker
+),
+trough_peak AS (
+    SELECT t.ticker, t.trough_date, d.peak
+    FROM trough AS t JOIN drawn AS d ON d.ticker = t.ticker AND d.price_date = t.trough_date
+),
+peak_day AS (
+    SELECT p.ticker, min(f.price_date) AS peak_date
+    FROM trough_peak AS p JOIN current_fact AS f
+      ON f.ticker = p.ticker AND f.price_date <= p.trough_date AND f.close_price = p.peak
+    GROUP BY p.ticker
+)
+SELECT t.ticker, CAST(w.max_dd AS DOUBLE) AS max_drawdown_pct,
+       CASE WHEN w.max_dd <> 0 THEN k.peak_date END AS peak_date,
+       CASE WHEN w.max_dd <> 0 THEN tr.trough_date END AS trough_date
+FROM (SELECT DISTINCT ticker FROM current_fact) AS t
+LEFT JOIN worst AS w ON w.ticker = t.ticker
+LEFT JOIN trough AS tr ON tr.ticker = t.ticker
+LEFT JOIN peak_day AS k ON k.ticker = t.ticker
+"""
+
+VALUE_AT_RISK_95_SQL = """
+SELECT ticker, any_value(n) AS observations,
+       -max(daily_return_pct) AS var_95_pct,
+       -avg(CAST(daily_return_pct AS DOUBLE)) AS expected_shortfall_pct
+FROM (
+    SELECT ticker, daily_return_pct,
+           row_number() OVER (PARTITION BY ticker ORDER BY daily_return_pct) AS i,
+           count(*) OVER (PARTITION BY ticker) AS n
+    FROM current_fact WHERE daily_return_pct IS NOT NULL
+) AS ranked
+WHERE n >= 20 AND i <= ceil(n * 5 / 100.0)
+GROUP BY ticker
+"""

@@ -55,7 +55,7 @@ def bollinger_bands(fact: DataFrame, rows: int = 20, width: float = 2.0) -> Data
     banded = fact.select(
         "ticker", "price_date", close,
         F.count(F.lit(1)).over(w).cast("int").alias("window_rows"),
-        _d(F.avg(close).over(w)).alias("middle"),
+        F.avg(_d(close)).over(w).alias("middle"),
         F.stddev_pop(_d(close)).over(w).alias("_sd"))
     upper = F.col("middle") + width * F.col("_sd")
     lower = F.col("middle") - width * F.col("_sd")
@@ -71,7 +71,7 @@ def average_true_range(fact: DataFrame, rows: int = 14) -> DataFrame:
     prev = F.lag("close_price").over(by_ticker())
     tr = F.when(h.isNotNull() & l.isNotNull(), F.greatest(h - l, F.abs(h - prev), F.abs(l - prev)))
     ranged = fact.select("ticker", "price_date", tr.cast(PRICE).alias("true_range"))
-    return ranged.select("*", _d(F.avg("true_range").over(trailing(rows))).alias(f"atr_{rows}"))
+    return ranged.select("*", F.avg(_d("true_range")).over(trailing(rows)).alias(f"atr_{rows}"))
 
 
 def fifty_two_week_range(fact: DataFrame, rows: int = 252) -> DataFrame:
@@ -116,7 +116,7 @@ def volume_weighted_price(fact: DataFrame, rows: int = 20) -> DataFrame:
     weighted = F.sum(F.when(has, (h + l + c) * v)).over(w)
     volume = F.sum(F.when(has, v)).over(w)
     used = F.count_if(has).over(w)
-    vwap = F.when(used > 0, _d(F.try_divide(weighted, volume * 3)))
+    vwap = F.when(used > 0, _d(weighted) / (_d(volume) * 3))
     return fact.select("ticker", "price_date", used.cast("int").alias("rows_used"), vwap.alias(f"vwap_{rows}"))
 
 
@@ -232,3 +232,138 @@ def rsi(fact: DataFrame, rows: int = 14) -> DataFrame:
         return _wilder_rsi(pdf, rows)
     closes = fact.select("ticker", "price_date", F.col("close_price").cast("double"))
     return closes.groupBy("ticker").applyInPandas(per_ticker, RSI_SCHEMA)
+
+
+# Reference SQL of the indicators, each over a relation named current_fact.
+
+ROLLING_VOLATILITY_30_SQL = """
+SELECT ticker, price_date,
+       CAST(count(daily_return_pct) OVER w AS INTEGER) AS values_used,
+       CASE WHEN count(daily_return_pct) OVER w >= 2
+            THEN stddev_samp(CAST(daily_return_pct AS DOUBLE)) OVER w END AS volatility_30
+FROM current_fact
+WINDOW w AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
+
+BOLLINGER_BANDS_20_SQL = """
+SELECT ticker, price_date, window_rows, middle, middle + 2 * sd AS upper, middle - 2 * sd AS lower,
+       CASE WHEN middle + 2 * sd <> middle - 2 * sd
+            THEN (c - (middle - 2 * sd)) / ((middle + 2 * sd) - (middle - 2 * sd)) END AS percent_b
+FROM (
+    SELECT ticker, price_date, CAST(close_price AS DOUBLE) AS c,
+           CAST(count(*) OVER w AS INTEGER) AS window_rows,
+           CAST(avg(close_price) OVER w AS DOUBLE) AS middle,
+           stddev_pop(CAST(close_price AS DOUBLE)) OVER w AS sd
+    FROM current_fact
+    WINDOW w AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+) AS banded
+"""
+
+AVERAGE_TRUE_RANGE_14_SQL = """
+SELECT ticker, price_date, true_range,
+       avg(CAST(true_range AS DOUBLE)) OVER (PARTITION BY ticker ORDER BY price_date
+                                             ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS atr_14
+FROM (
+    SELECT ticker, price_date,
+           CAST(CASE WHEN high_price IS NULL OR low_price IS NULL THEN NULL
+                     ELSE greatest(high_price - low_price,
+                                   coalesce(abs(high_price - prev_close), high_price - low_price),
+                                   coalesce(abs(low_price - prev_close), high_price - low_price)) END
+                AS DECIMAL(18, 2)) AS true_range
+    FROM (SELECT *, lag(close_price) OVER (PARTITION BY ticker ORDER BY price_date) AS prev_close
+          FROM current_fact) AS framed
+) AS ranged
+"""
+
+FIFTY_TWO_WEEK_RANGE_SQL = """
+SELECT ticker, price_date, high_252, low_252,
+       coalesce(high_price IS NOT NULL AND (prior_high IS NULL OR high_price > prior_high), false) AS new_high,
+       coalesce(low_price IS NOT NULL AND (prior_low IS NULL OR low_price < prior_low), false) AS new_low
+FROM (
+    SELECT ticker, price_date, high_price, low_price,
+           max(high_price) OVER (w ROWS BETWEEN 251 PRECEDING AND CURRENT ROW) AS high_252,
+           min(low_price) OVER (w ROWS BETWEEN 251 PRECEDING AND CURRENT ROW) AS low_252,
+           max(high_price) OVER (w ROWS BETWEEN 251 PRECEDING AND 1 PRECEDING) AS prior_high,
+           min(low_price) OVER (w ROWS BETWEEN 251 PRECEDING AND 1 PRECEDING) AS prior_low
+    FROM current_fact
+    WINDOW w AS (PARTITION BY ticker ORDER BY price_date)
+) AS framed
+"""
+
+VOLUME_SPIKES_SQL = """
+SELECT ticker, price_date, volume, CAST(s AS DOUBLE) / n AS prior_avg_volume,
+       volume / (CAST(s AS DOUBLE) / n) AS ratio
+FROM (
+    SELECT ticker, price_date, volume,
+           count(*) OVER (w ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS n,
+           sum(volume) OVER (w ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS s
+    FROM current_fact
+    WINDOW w AS (PARTITION BY ticker ORDER BY price_date)
+) AS prior
+WHERE n >= 10 AND CAST(volume AS HUGEINT) * n >= 3 * CAST(s AS HUGEINT)
+"""
+
+OPENING_GAPS_SQL = """
+SELECT ticker, price_date, prev_close, open_price,
+       CAST((open_price - prev_close) * 100 AS DOUBLE) / CAST(prev_close AS DOUBLE) AS gap_pct
+FROM (SELECT ticker, price_date, open_price,
+             lag(close_price) OVER (PARTITION BY ticker ORDER BY price_date) AS prev_close
+      FROM current_fact) AS framed
+WHERE prev_close IS NOT NULL AND open_price IS NOT NULL AND prev_close <> 0
+  AND abs(open_price - prev_close) * 100 >= 5 * abs(prev_close)
+"""
+
+VOLUME_WEIGHTED_PRICE_20_SQL = """
+SELECT ticker, price_date, CAST(rows_used AS INTEGER) AS rows_used,
+       CASE WHEN rows_used > 0 THEN CAST(weighted AS DOUBLE) / (3.0 * CAST(vol AS DOUBLE)) END AS vwap_20
+FROM (
+    SELECT ticker, price_date,
+           count(CASE WHEN high_price IS NOT NULL AND low_price IS NOT NULL THEN 1 END) OVER w AS rows_used,
+           sum(CASE WHEN high_price IS NOT NULL AND low_price IS NOT NULL
+                    THEN (high_price + low_price + close_price) * volume END) OVER w AS weighted,
+           sum(CASE WHEN high_price IS NOT NULL AND low_price IS NOT NULL THEN volume END) OVER w AS vol
+    FROM current_fact
+    WINDOW w AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+) AS framed
+"""
+
+MOVING_AVERAGE_CROSSOVERS_SQL = """
+SELECT ticker, price_date, CASE WHEN s > 0 THEN 'golden' ELSE 'death' END AS direction, ma_7, ma_30
+FROM (
+    SELECT *, lag(s) OVER (PARTITION BY ticker ORDER BY price_date) AS prev_s
+    FROM (SELECT ticker, price_date, ma_7, ma_30, CAST(sign(ma_7 - ma_30) AS INTEGER) AS s
+          FROM current_fact) AS signed
+    WHERE s <> 0
+) AS nonzero
+WHERE prev_s = -s
+"""
+
+MOMENTUM_STREAKS_SQL = """
+SELECT ticker, min(price_date) AS start_date, max(price_date) AS end_date,
+       any_value(momentum_signal) AS momentum_signal, count(*) AS bars
+FROM (
+    SELECT *, sum(starts) OVER (PARTITION BY ticker ORDER BY price_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM (SELECT ticker, price_date, momentum_signal,
+                 CASE WHEN lag(momentum_signal) OVER (PARTITION BY ticker ORDER BY price_date)
+                           IS NOT DISTINCT FROM momentum_signal THEN 0 ELSE 1 END AS starts
+          FROM current_fact) AS flagged
+) AS runs
+GROUP BY ticker, run
+"""
+
+FILL_MISSING_SESSIONS_SQL = """
+SELECT s.ticker, s.session_date,
+       (SELECT f.close_price FROM current_fact AS f
+        WHERE f.ticker = s.ticker AND f.price_date <= s.session_date
+        ORDER BY f.price_date DESC LIMIT 1) AS close_price,
+       NOT EXISTS (SELECT 1 FROM current_fact AS f
+                   WHERE f.ticker = s.ticker AND f.price_date = s.session_date) AS is_filled
+FROM (
+    SELECT spans.ticker, c.cal_date AS session_date
+    FROM (SELECT ticker, min(price_date) AS first_date, max(price_date) AS last_date
+          FROM current_fact GROUP BY ticker) AS spans
+    JOIN trading_calendar AS c
+      ON c.cal_date BETWEEN spans.first_date AND spans.last_date AND c.status IN ('open', 'half_day')
+) AS s
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +47,23 @@ def quality_report(raw: DataFrame, fact: DataFrame, dimension: DataFrame, refere
 def fact_after(raw: DataFrame, cutoff: dt.date) -> DataFrame:
     """Fact rows dated after ``cutoff``; windows still reach back over the whole history."""
     return build_fact(raw).where(F.col("price_date") > F.lit(cutoff))
+
+
+_SQL_DIR = Path(__file__).resolve().parent.parent / "operators"
+
+
+def sql_text(name: str) -> str:
+    """A reference query stored beside the operators, as text."""
+    return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def over_current_fact(query: str) -> str:
+    """Reference SQL of ``query`` over relations current_bars and current_fact built from bar_feed.
+
+    The current fact is the price fact's SQL applied to current bars; ``query``
+    reads the relation named current_fact (or current_bars).
+    """
+    fact = sql_text("price_fact").replace("FROM bar_feed", "FROM current_bars")
+    return (f"WITH current_bars AS ({sql_text('current_bars')}),\n"
+            f"current_fact AS ({fact})\n"
+            f"SELECT * FROM ({query}) AS answer")
