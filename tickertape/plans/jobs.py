@@ -190,8 +190,14 @@ def ticker_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ticker_coverage_by_year(current_fact_rows(spark, data_dir), _calendar(spark, data_dir))
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` once and read it back, so later scans neither recompute it nor carry its lineage."""
+    return publish_table(df, table_path(run_dir(spark, name), name))
+
+
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.build_fact(_raw(spark, data_dir))
+    """The published price fact, as the dashboard reads it."""
+    return _stored(spark, pipeline.build_fact(_raw(spark, data_dir)), "fct_stock_prices")
 
 
 def dashboard_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,13 +237,14 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.request_correlation_matrix(current_fact_rows(spark, data_dir), _requests(spark, data_dir))
+    return dashboard.request_correlation_matrix(_current(spark, data_dir), _requests(spark, data_dir))
 
 
 # Analytics over current bars: one valid bar per ticker and date.
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_fact_rows(spark, data_dir)
+    """The published current fact: analytics scan it, often more than once per query."""
+    return _stored(spark, current_fact_rows(spark, data_dir), "fct_current_prices")
 
 
 def rolling_volatility_30(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,5 +422,5 @@ def stream_batch_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily price fact, without publishing it."""
-    return _fact(spark, data_dir)
+    return pipeline.build_fact(_raw(spark, data_dir))
 
