@@ -80,3 +80,28 @@ def duplicate_bars_report(raw: DataFrame) -> DataFrame:
     return (report.where(F.col("rows") >= 2)
             .select("ticker", "date", "rows", "loads", "versions",
                     (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats")))
+
+
+# Reference SQL of the delivery audits over bar_feed; a row tuple compares NULL
+# equal to NULL and NaN equal to NaN, as the Spark struct keys do.
+
+RESTATEMENT_AUDIT_SQL = """
+SELECT * FROM (
+    SELECT ticker, date, count(DISTINCT load_id) AS deliveries,
+           count(DISTINCT (open, high, low, close, volume)) AS versions, count(*) AS "rows",
+           min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+    FROM bar_feed WHERE ticker IS NOT NULL AND date IS NOT NULL
+    GROUP BY ticker, date
+) AS audit
+WHERE deliveries >= 2 AND versions >= 2
+"""
+
+DUPLICATE_BARS_REPORT_SQL = """
+SELECT ticker, date, count(*) AS "rows", count(DISTINCT load_id) AS loads,
+       count(DISTINCT (open, high, low, close, volume)) AS versions,
+       count(*) - count(DISTINCT (date, ticker, open, high, low, close, volume, loaded_at, load_id))
+           AS exact_repeats
+FROM bar_feed WHERE ticker IS NOT NULL AND date IS NOT NULL
+GROUP BY ticker, date
+HAVING count(*) >= 2
+"""
