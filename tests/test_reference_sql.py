@@ -32,6 +32,16 @@ OVER_CURRENT_FACT = {
     "max_drawdown": (jobs.max_drawdown, returns.MAX_DRAWDOWN_SQL),
     "value_at_risk_95": (jobs.value_at_risk_95, returns.VALUE_AT_RISK_95_SQL),
     "request_correlation_matrix": (jobs.request_correlation_matrix, dashboard.REQUEST_CORRELATION_MATRIX_SQL),
+    "sector_daily_returns": (jobs.sector_daily_returns, returns.SECTOR_DAILY_RETURNS_SQL),
+    "sector_summary": (jobs.sector_summary, returns.SECTOR_SUMMARY_SQL),
+    "equal_weight_index": (jobs.equal_weight_index, returns.EQUAL_WEIGHT_INDEX_SQL),
+    "risk_return_summary": (jobs.risk_return_summary, returns.RISK_RETURN_SUMMARY_SQL),
+    "beta_to_benchmark": (jobs.beta_to_benchmark, returns.BETA_TO_BENCHMARK_SQL),
+    "relative_strength_vs_benchmark": (jobs.relative_strength_vs_benchmark,
+                                       returns.RELATIVE_STRENGTH_VS_BENCHMARK_SQL),
+    "rolling_benchmark_correlation_60": (jobs.rolling_benchmark_correlation_60,
+                                         returns.ROLLING_BENCHMARK_CORRELATION_60_SQL),
+    "annual_excess_returns": (jobs.annual_excess_returns, returns.ANNUAL_EXCESS_RETURNS_SQL),
 }
 
 

@@ -434,3 +434,100 @@ FROM (
 WHERE n >= 20 AND i <= ceil(n * 5 / 100.0)
 GROUP BY ticker
 """
+
+_SECTORS_SQL = "SELECT ticker, regexp_replace(sector, '^\\s+|\\s+$', '', 'g') AS sector FROM ticker_reference"
+
+SECTOR_DAILY_RETURNS_SQL = f"""
+SELECT s.sector, f.price_date, count(*) AS members, count(f.daily_return_pct) AS with_return,
+       avg(CAST(f.daily_return_pct AS DOUBLE)) AS mean_return_pct
+FROM current_fact f LEFT JOIN ({_SECTORS_SQL}) AS s ON f.ticker = s.ticker
+GROUP BY s.sector, f.price_date
+"""
+
+SECTOR_SUMMARY_SQL = f"""
+WITH rows_ AS (SELECT f.*, s.sector FROM current_fact f LEFT JOIN ({_SECTORS_SQL}) AS s ON f.ticker = s.ticker),
+per_sector AS (SELECT sector, count(DISTINCT ticker) AS tickers, count(*) AS bars,
+                      min(price_date) AS first_date, max(price_date) AS last_date,
+                      avg(CAST(daily_return_pct AS DOUBLE)) AS mean_daily_return_pct
+               FROM rows_ GROUP BY sector),
+latest AS (SELECT sector, ticker, arg_max_null(cumulative_return_pct, price_date) AS total
+           FROM rows_ GROUP BY sector, ticker),
+totals AS (SELECT sector, avg(CAST(total AS DOUBLE)) AS mean_total_return_pct FROM latest GROUP BY sector)
+SELECT p.*, t.mean_total_return_pct
+FROM per_sector p JOIN totals t ON p.sector IS NOT DISTINCT FROM t.sector
+"""
+
+EQUAL_WEIGHT_INDEX_SQL = """
+SELECT price_date, with_return, mean_return_pct,
+       100 * product(coalesce(1 + mean_return_pct / 100, 1.0))
+             OVER (ORDER BY price_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS index_level
+FROM (SELECT price_date, count(daily_return_pct) AS with_return,
+             avg(CAST(daily_return_pct AS DOUBLE)) AS mean_return_pct
+      FROM current_fact WHERE NOT starts_with(ticker, '^') GROUP BY price_date) AS daily
+"""
+
+RISK_RETURN_SUMMARY_SQL = """
+SELECT ticker, observations, mean_daily_pct, volatility_daily_pct,
+       252 * mean_daily_pct AS annual_return_pct, sqrt(252) * volatility_daily_pct AS annual_volatility_pct,
+       CASE WHEN volatility_daily_pct <> 0
+            THEN 252 * mean_daily_pct / (sqrt(252) * volatility_daily_pct) END AS return_to_risk
+FROM (SELECT ticker, count(*) AS observations, avg(r) AS mean_daily_pct, stddev_samp(r) AS volatility_daily_pct
+      FROM (SELECT ticker, CAST(daily_return_pct AS DOUBLE) AS r FROM current_fact
+            WHERE daily_return_pct IS NOT NULL) AS returns_
+      GROUP BY ticker) AS stats
+WHERE observations >= 20
+"""
+
+# The benchmark: the index ticker with the most current rows, smallest symbol on ties.
+_BENCHMARK_SQL = """
+SELECT ticker FROM current_fact WHERE starts_with(ticker, '^')
+GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT 1
+"""
+
+BETA_TO_BENCHMARK_SQL = f"""
+WITH bench AS (SELECT price_date, CAST(daily_return_pct AS DOUBLE) AS b FROM current_fact
+               WHERE ticker = ({_BENCHMARK_SQL}) AND daily_return_pct IS NOT NULL),
+pairs AS (SELECT f.ticker, CAST(f.daily_return_pct AS DOUBLE) AS r, bench.b
+          FROM current_fact f JOIN bench ON f.price_date = bench.price_date
+          WHERE f.ticker <> ({_BENCHMARK_SQL}) AND f.daily_return_pct IS NOT NULL)
+SELECT ticker, count(*) AS common_days,
+       CASE WHEN var_pop(b) > 0 THEN covar_pop(r, b) / var_pop(b) END AS beta,
+       CASE WHEN var_pop(b) > 0 AND var_pop(r) > 0 THEN corr(r, b) END AS correlation
+FROM pairs GROUP BY ticker HAVING count(*) >= 60
+"""
+
+RELATIVE_STRENGTH_VS_BENCHMARK_SQL = f"""
+WITH bench AS (SELECT price_date, cumulative_return_pct AS bench_cumulative_pct FROM current_fact
+               WHERE ticker = ({_BENCHMARK_SQL}))
+SELECT f.ticker, f.price_date, f.cumulative_return_pct, bench.bench_cumulative_pct,
+       f.cumulative_return_pct - bench.bench_cumulative_pct AS relative_pct
+FROM current_fact f LEFT JOIN bench ON f.price_date = bench.price_date
+WHERE f.ticker <> ({_BENCHMARK_SQL})
+"""
+
+ROLLING_BENCHMARK_CORRELATION_60_SQL = f"""
+WITH bench AS (SELECT price_date, daily_return_pct AS b FROM current_fact WHERE ticker = ({_BENCHMARK_SQL})),
+joined AS (SELECT f.ticker, f.price_date,
+                  CASE WHEN f.daily_return_pct IS NOT NULL AND bench.b IS NOT NULL
+                       THEN CAST(f.daily_return_pct AS DOUBLE) END AS r,
+                  CASE WHEN f.daily_return_pct IS NOT NULL AND bench.b IS NOT NULL
+                       THEN CAST(bench.b AS DOUBLE) END AS b
+           FROM current_fact f LEFT JOIN bench ON f.price_date = bench.price_date
+           WHERE f.ticker <> ({_BENCHMARK_SQL})),
+framed AS (SELECT ticker, price_date, CAST(count(r) OVER w AS INTEGER) AS pairs,
+                  var_pop(r) OVER w AS vr, var_pop(b) OVER w AS vb, corr(r, b) OVER w AS c
+           FROM joined
+           WINDOW w AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW))
+SELECT ticker, price_date, pairs, CASE WHEN pairs >= 20 AND vr > 0 AND vb > 0 THEN c END AS correlation
+FROM framed
+"""
+
+ANNUAL_EXCESS_RETURNS_SQL = f"""
+WITH annual AS ({ANNUAL_RETURNS_SQL}),
+bench AS (SELECT year, return_pct AS bench_return_pct FROM annual WHERE ticker = ({_BENCHMARK_SQL}))
+SELECT a.ticker, a.year, a.return_pct, bench.bench_return_pct,
+       a.return_pct - bench.bench_return_pct AS excess_pct,
+       a.return_pct - bench.bench_return_pct > 0 AS beat_benchmark
+FROM annual a LEFT JOIN bench ON a.year = bench.year
+WHERE a.ticker <> ({_BENCHMARK_SQL}) AND a.return_pct IS NOT NULL
+"""
