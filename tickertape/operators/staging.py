@@ -70,5 +70,34 @@ def quarantine_invalid_bars(raw: DataFrame) -> DataFrame:
     return raw.where(~is_valid_bar()).select(*raw.columns, reason.alias("reason"))
 
 
+# Reference SQL over bar_feed. A raw double is taken to 12 places, then rounded
+# half away from zero to cents (DuckDB rounds decimals that way); NaN is NULL.
+_EXACT = "CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS DECIMAL(28, 12))"
+
+STAGED_BARS_SQL = f"""
+SELECT date AS price_date, ticker,
+       CAST(round({_EXACT.format(c="open")}, 2) AS DECIMAL(18, 2)) AS open_price,
+       CAST(round({_EXACT.format(c="high")}, 2) AS DECIMAL(18, 2)) AS high_price,
+       CAST(round({_EXACT.format(c="low")}, 2) AS DECIMAL(18, 2)) AS low_price,
+       CAST(round({_EXACT.format(c="close")}, 2) AS DECIMAL(18, 2)) AS close_price,
+       volume,
+       CAST(round({_EXACT.format(c="high")} - {_EXACT.format(c="low")}, 2) AS DECIMAL(18, 2)) AS price_range,
+       CAST(round(({_EXACT.format(c="high")} + {_EXACT.format(c="low")}) * 0.5, 2) AS DECIMAL(18, 2))
+           AS mid_price,
+       loaded_at
+FROM bar_feed
+WHERE close IS NOT NULL AND NOT isnan(close) AND volume IS NOT NULL AND volume > 0
+"""
+
+QUARANTINE_INVALID_BARS_SQL = """
+SELECT date, ticker, open, high, low, close, volume, loaded_at, load_id,
+       CASE WHEN close IS NULL OR isnan(close) THEN 'close_null'
+            WHEN volume IS NULL THEN 'volume_null'
+            ELSE 'volume_not_positive' END AS reason
+FROM bar_feed
+WHERE close IS NULL OR isnan(close) OR volume IS NULL OR volume <= 0
+"""
+
+
 __all__ = ["finite", "staged_bars", "quarantine_invalid_bars", "is_valid_bar",
            "filter_valid_bars", "rename_bar_columns", "STAGED_COLUMNS"]

@@ -67,3 +67,8 @@ def over_current_fact(query: str) -> str:
     return (f"WITH current_bars AS ({sql_text('current_bars')}),\n"
             f"current_fact AS ({fact})\n"
             f"SELECT * FROM ({query}) AS answer")
+
+
+def over_price_fact(query: str) -> str:
+    """Reference SQL of ``query`` over a relation named fact: the price fact's SQL over bar_feed."""
+    return f"WITH fact AS ({sql_text('price_fact')})\nSELECT * FROM ({query}) AS answer"
