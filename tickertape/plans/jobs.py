@@ -16,6 +16,7 @@ from tickertape.operators.marts import ticker_dimension as dimension_of
 from tickertape.operators.metrics import bar_metrics as metrics_of
 from tickertape.operators.staging import quarantine_invalid_bars as quarantine_of
 from tickertape.operators.staging import staged_bars as staged_of
+from tickertape.operators.series import SEQ
 from tickertape.plans import pipeline
 from tickertape.session import run_dir, table_path
 from tickertape.sources.tables import publish_table, read_input, reload_raw_bars
@@ -196,8 +197,8 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published price fact, as the dashboard reads it."""
-    return _stored(spark, pipeline.build_fact(_raw(spark, data_dir)), "fct_stock_prices")
+    """The published price fact, as the dashboard reads it, with each row's series position."""
+    return _stored(spark, pipeline.build_fact_with_position(_raw(spark, data_dir)), "fct_stock_prices")
 
 
 def dashboard_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +214,7 @@ def dashboard_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.latest_snapshot(_fact(spark, data_dir), _requests(spark, data_dir))
+    return dashboard.latest_snapshot(_fact(spark, data_dir), _requests(spark, data_dir), position=SEQ)
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tickertape.operators.current import current_bars
 from tickertape.operators.marts import price_fact, ticker_dimension
 from tickertape.operators.metrics import SERIES_ORDER, bar_metrics, bar_metrics_by_ticker
 from tickertape.operators.quality import declared_suite, run_checks, with_status
+from tickertape.operators.series import SEQ
 from tickertape.operators.staging import staged_bars
 
 
@@ -24,6 +25,11 @@ def build_fact(raw: DataFrame) -> DataFrame:
     return price_fact(bar_metrics(staged_bars(raw)))
 
 
+def build_fact_with_position(raw: DataFrame) -> DataFrame:
+    """The price fact plus ``_seq``, each row's place in series order, for readers that need the last row."""
+    return price_fact(bar_metrics(staged_bars(raw), keep_sequence=True), keep=[SEQ])
+
+
 def build_dimension(raw: DataFrame, reference: DataFrame) -> DataFrame:
     return ticker_dimension(bar_metrics(staged_bars(raw), keep_sequence=True), reference)
 
