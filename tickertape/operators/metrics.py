@@ -111,3 +111,7 @@ def bar_metrics_by_ticker(staged: DataFrame, order: list[Column] | None = None)
     named = {n: (F.col(f"_sum{n}"), F.col(f"_rows{n}")) for n in MEAN_ROWS}
     return _finish(prepared, named, (F.col("_sumv"), F.col("_rowsv")), "_prev_close",
                    "_first_close", [])
+
+
+# Reference SQL over a relation named fact (the price fact), whose rows carry every metric.
+BAR_METRICS_SQL = f"SELECT {', '.join(METRIC_COLUMNS)} FROM fact"

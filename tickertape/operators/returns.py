@@ -531,3 +531,14 @@ SELECT a.ticker, a.year, a.return_pct, bench.bench_return_pct,
 FROM annual a LEFT JOIN bench ON a.year = bench.year
 WHERE a.ticker <> ({_BENCHMARK_SQL}) AND a.return_pct IS NOT NULL
 """
+
+SECTOR_ROTATION_MONTHLY_SQL = f"""
+WITH monthly AS ({MONTHLY_RETURNS_SQL}),
+per AS (SELECT m.month_start, s.sector, count(*) AS tickers, avg(CAST(m.return_pct AS DOUBLE)) AS mean_return_pct
+        FROM monthly m JOIN ({_SECTORS_SQL}) AS s ON m.ticker = s.ticker
+        WHERE s.sector IS NOT NULL AND m.return_pct IS NOT NULL
+        GROUP BY m.month_start, s.sector)
+SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY mean_return_pct DESC, sector) AS INTEGER)
+           AS rank
+FROM per
+"""

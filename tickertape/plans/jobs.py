@@ -32,6 +32,48 @@ INCREMENTAL_CUTOFF = dt.date(2026, 7, 1)
 CLASSIFIER_TRAIN_BEFORE = dt.date(2025, 1, 1)
 
 
+# Reference SQL of the parameterised queries, over the landed tables, with the
+# parameters above written in.
+
+INGEST_RAW_BARS_SQL = "SELECT date, ticker, open, high, low, close, volume, loaded_at, load_id FROM bar_feed"
+
+_FRESHNESS_STATUS_SQL = """CASE WHEN age_seconds IS NULL OR age_seconds > 172800 THEN 'error'
+            WHEN age_seconds > 86400 THEN 'warn' ELSE 'pass' END"""
+
+SOURCE_FRESHNESS_SQL = f"""
+SELECT max_loaded_at, age_seconds, {_FRESHNESS_STATUS_SQL} AS status
+FROM (SELECT max(loaded_at) AS max_loaded_at,
+             CAST(trunc(epoch(TIMESTAMP '{FRESHNESS_AS_OF}') - epoch(max(loaded_at))) AS BIGINT) AS age_seconds
+      FROM bar_feed) AS newest
+"""
+
+FRESHNESS_BY_TICKER_SQL = f"""
+SELECT ticker, max_loaded_at, age_seconds, {_FRESHNESS_STATUS_SQL} AS status
+FROM (SELECT ticker, max(loaded_at) AS max_loaded_at,
+             CAST(trunc(epoch(TIMESTAMP '{FRESHNESS_AS_OF}') - epoch(max(loaded_at))) AS BIGINT) AS age_seconds
+      FROM bar_feed WHERE ticker IS NOT NULL GROUP BY ticker) AS newest
+"""
+
+BARS_AS_OF_LOAD_TIME_SQL = pipeline.sql_text("current_bars").replace(
+    "FROM bar_feed", f"FROM (SELECT * FROM bar_feed WHERE loaded_at <= TIMESTAMP '{HISTORY_AS_OF}') AS bar_feed")
+
+STALE_TICKERS_REPORT_SQL = f"""
+WITH last_bars AS (
+    SELECT ticker, max(date) AS last_bar_date FROM bar_feed
+    WHERE close IS NOT NULL AND NOT isnan(close) AND volume > 0 AND ticker IS NOT NULL AND date IS NOT NULL
+      AND date <= DATE '{STALE_AS_OF_DATE}'
+    GROUP BY ticker
+),
+counted AS (
+    SELECT l.ticker, l.last_bar_date,
+           (SELECT count(*) FROM trading_calendar c
+            WHERE c.status IN ('open', 'half_day') AND c.cal_date > l.last_bar_date
+              AND c.cal_date <= DATE '{STALE_AS_OF_DATE}') AS sessions_missed
+    FROM last_bars l
+)
+SELECT * FROM counted WHERE sessions_missed >= {STALE_SESSIONS}
+"""
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bar_feed")
 

@@ -144,3 +144,37 @@ def stream_batch_quality_counts(spark: SparkSession, landing: str, table: str, c
     _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(_partials(table, quality_partials)))
     return quality_report_from(spark.read.parquet(table).drop("batch_id"))
+
+
+# Reference SQL of each stream's final result over all of bar_feed.
+
+STREAM_LATEST_BAR_PER_TICKER_SQL = """
+SELECT ticker, date, close, volume, loaded_at, load_id
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker
+                                 ORDER BY date DESC, loaded_at DESC NULLS LAST, load_id DESC NULLS LAST,
+                                          close DESC, volume DESC) AS rn
+    FROM bar_feed
+    WHERE close IS NOT NULL AND NOT isnan(close) AND volume > 0 AND ticker IS NOT NULL AND date IS NOT NULL
+) AS ranked
+WHERE rn = 1
+"""
+
+STREAM_LOAD_VOLUME_HOURLY_SQL = """
+SELECT CAST(date_trunc('hour', loaded_at) AS TIMESTAMP) AS window_start, count(*) AS "rows",
+       count(DISTINCT load_id) AS loads, count(DISTINCT ticker) AS tickers,
+       count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS null_close
+FROM bar_feed WHERE loaded_at IS NOT NULL
+GROUP BY 1
+"""
+
+STREAM_BATCH_QUALITY_COUNTS_SQL = """
+SELECT load_id, count(*) AS "rows",
+       count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS null_close,
+       count(*) FILTER (WHERE volume IS NULL OR volume <= 0) AS bad_volume,
+       count(*) FILTER (WHERE date IS NULL) AS null_date,
+       count(*) FILTER (WHERE ticker IS NULL) AS null_ticker,
+       count(*) FILTER (WHERE close IS NULL OR isnan(close) OR volume IS NULL OR volume <= 0) AS invalid
+FROM bar_feed
+GROUP BY load_id
+"""
