@@ -57,6 +57,9 @@ FROM (SELECT ticker, max(loaded_at) AS max_loaded_at,
 BARS_AS_OF_LOAD_TIME_SQL = pipeline.sql_text("current_bars").replace(
     "FROM bar_feed", f"FROM (SELECT * FROM bar_feed WHERE loaded_at <= TIMESTAMP '{HISTORY_AS_OF}') AS bar_feed")
 
+INCREMENTAL_FACT_REFRESH_SQL = (f"SELECT * FROM ({pipeline.sql_text('price_fact')}) AS fact "
+                                f"WHERE price_date > DATE '{INCREMENTAL_CUTOFF}'")
+
 STALE_TICKERS_REPORT_SQL = f"""
 WITH last_bars AS (
     SELECT ticker, max(date) AS last_bar_date FROM bar_feed
