@@ -6,7 +6,7 @@ import pytest
 
 from tickertape.operators import staging
 from tickertape.plans import jobs
-from tickertape.plans.pipeline import over_current_fact, over_price_fact, sql_text
+from tickertape.plans.pipeline import QUALITY_REPORT_SQL, over_current_fact, over_price_fact, sql_text
 
 from conftest import assert_same_rows, data_dir, duck
 
@@ -44,3 +44,16 @@ def test_current_ticker_dimension(spark, folder):
     sql = over_current_fact(f"WITH fact AS (SELECT * FROM current_fact)\n"
                             f"SELECT * FROM ({sql_text('ticker_dimension')}) AS d")
     assert_same_rows(jobs.current_ticker_dimension(spark, d), duck(d, sql))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_quality_report(spark, folder):
+    d = data_dir(folder)
+    report = jobs.quality_report(spark, d)
+    assert report.count() == 31
+    assert_same_rows(report, duck(d, QUALITY_REPORT_SQL))
+
+
+def test_refresh_marts_reports_the_same_checks(spark):
+    d = data_dir("odd")
+    assert_same_rows(jobs.refresh_marts(spark, d), duck(d, QUALITY_REPORT_SQL))

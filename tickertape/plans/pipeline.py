@@ -13,7 +13,7 @@ from tickertape.operators.marts import price_fact, ticker_dimension
 from tickertape.operators.metrics import SERIES_ORDER, bar_metrics, bar_metrics_by_ticker
 from tickertape.operators.quality import declared_suite, run_checks, with_status
 from tickertape.operators.series import SEQ
-from tickertape.operators.staging import staged_bars
+from tickertape.operators.staging import STAGED_BARS_SQL, staged_bars
 
 
 def series_last_key() -> Column:
@@ -78,3 +78,46 @@ def over_current_fact(query: str) -> str:
 def over_price_fact(query: str) -> str:
     """Reference SQL of ``query`` over a relation named fact: the price fact's SQL over bar_feed."""
     return f"WITH fact AS ({sql_text('price_fact')})\nSELECT * FROM ({query}) AS answer"
+
+
+def _quality_report_sql() -> str:
+    """Reference SQL of the 31 checks over bar_feed and ticker_reference."""
+
+    def not_null(relation: str, table: str, column: str) -> str:
+        return (f"SELECT '{relation}' AS relation, '{column}' AS column_name, 'not_null' AS check_name, "
+                f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {table}")
+
+    def unique(relation: str, column: str) -> str:
+        return (f"SELECT '{relation}', '{column}', 'unique', count(*) FROM "
+                f"(SELECT {column} FROM {relation} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2)")
+
+    def accepted(relation: str, table: str, column: str, allowed: str) -> str:
+        return (f"SELECT '{relation}', '{column}', 'accepted_values', count(DISTINCT {column}) FROM {table} "
+                f"WHERE {column} IS NOT NULL AND {column} NOT IN ({allowed})")
+
+    known = "SELECT ticker FROM ticker_reference WHERE ticker IS NOT NULL"
+    checks = [not_null("raw", "bar_feed", c)
+              for c in ["date", "ticker", "open", "high", "low", "close", "volume", "loaded_at"]]
+    checks.append(accepted("raw", "bar_feed", "ticker", known))
+    checks += [not_null("staged", "staged", c) for c in ["price_date", "ticker", "close_price", "volume"]]
+    checks.append(accepted("staged", "staged", "ticker", known))
+    checks += [not_null("metrics", "fact", c) for c in ["price_date", "ticker"]]
+    checks += [not_null("fact", "fact", c) for c in
+               ["stock_price_id", "price_date", "ticker", "close_price", "momentum_signal", "daily_return_category"]]
+    checks.append(unique("fact", "stock_price_id"))
+    checks.append(accepted("fact", "fact", "momentum_signal", "'above_ma30', 'below_ma30', 'at_ma30'"))
+    checks.append(accepted("fact", "fact", "daily_return_category",
+                           "'strong_up', 'up', 'flat', 'down', 'strong_down'"))
+    checks += [not_null("dimension", "dimension", c)
+               for c in ["ticker_id", "ticker", "company_name", "latest_close_price"]]
+    checks += [unique("dimension", c) for c in ["ticker_id", "ticker"]]
+    union = "\nUNION ALL\n".join(checks)
+    return (f"WITH fact AS ({sql_text('price_fact')}),\n"
+            f"staged AS ({STAGED_BARS_SQL}),\n"
+            f"dimension AS (SELECT * FROM ({sql_text('ticker_dimension')}) AS d)\n"
+            f"SELECT relation, column_name, check_name, failures,\n"
+            f"       CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status\n"
+            f"FROM ({union}) AS checks")
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
