@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 
 from tickertape.operators import metrics, returns, staging
 from tickertape.plans import jobs
-from tickertape.plans.pipeline import over_current_fact, over_price_fact
+from tickertape.plans.pipeline import over_current_fact, over_price_fact, sql_text
 from tickertape.streaming import jobs as streams
 
 from conftest import assert_same_rows, data_dir, duck
@@ -50,3 +53,21 @@ def test_ingest_twice_gives_the_same_table(spark):
     first = jobs.ingest_raw_bars(spark, d).count()
     second = jobs.ingest_raw_bars(spark, d).count()
     assert first == second == spark.read.parquet(f"{d}/bar_feed.parquet").count()
+
+
+def test_stream_current_bars(spark):
+    d = data_dir("odd")
+    assert_same_rows(jobs.stream_current_bars(spark, d), duck(d, sql_text("current_bars")))
+
+
+def test_stream_current_bars_over_several_files_and_a_restart(spark):
+    d = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    landing, table, checkpoint = (os.path.join(root, n) for n in ("landing", "table", "checkpoint"))
+    # Land the deliveries as four files, streamed one file per micro-batch.
+    spark.read.parquet(os.path.join(d, "bar_feed.parquet")).repartition(4).write.parquet(landing)
+    first = streams.stream_current_bars(spark, landing, table, checkpoint)
+    want = duck(d, sql_text("current_bars"))
+    assert_same_rows(first, want)
+    again = streams.stream_current_bars(spark, landing, table, checkpoint)
+    assert_same_rows(again, want)

@@ -7,9 +7,10 @@ them, while a long-running deployment passes its own trigger.
 
 * Staging appends to a Parquet file sink, which commits each micro-batch
   exactly once.
-* Upserts (current bars, latest bar per ticker) merge each micro-batch into a
-  versioned table with an idempotent maximum, so a batch replayed after a stop
-  changes nothing.
+* The current-bar upsert merges each micro-batch into the month partitions it
+  touches with an idempotent maximum, so a batch replayed after a stop changes
+  nothing and a batch costs the months it touches, not the whole table. The
+  latest bar per ticker (one row per ticker) is rewritten as a numbered version.
 * Monitoring counts keep one partial aggregate per micro-batch, written under
   the batch id (a replay overwrites the same folder), and the report combines
   the partials. No row is dropped for lateness: there is no watermark.
@@ -17,13 +18,14 @@ them, while a long-running deployment passes its own trigger.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import finite, is_missing
-from tickertape.operators.current import merge_current_bars
+from tickertape.operators.current import RAW_COLUMNS, current_bars
 from tickertape.operators.staging import is_valid_bar, staged_bars
 from tickertape.plans.incremental import latest_version, path_exists
 from tickertape.sources.tables import RAW_BARS
@@ -64,13 +66,49 @@ def _versioned_merge(table: str, merge: Callable[[DataFrame, DataFrame], DataFra
     return apply
 
 
+# The current-bar table of the stream is partitioned by the month of the bar.
+BAR_MONTH = "bar_month"
+
+
+def _month_merge(table: str):
+    """Merge each micro-batch into only the months of the current-bar table it touches.
+
+    The touched months (a list bounded by the calendar) select the stored
+    partitions to read; the merged rows go to a staging folder first and then
+    replace exactly those partitions, since Parquet cannot be overwritten by a
+    plan that reads it. The merge is idempotent, so a batch replayed after a
+    stop, even one stopped half-way through the overwrite, ends with the same rows.
+    """
+    data = f"{table}/data"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marker = f"{table}/_merged/batch_id={batch_id}"
+        if path_exists(spark, f"{marker}/_SUCCESS"):
+            return
+        keyed = (batch.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+                 .select(*RAW_COLUMNS, F.trunc("date", "month").alias(BAR_MONTH)))
+        months = [r[0] for r in keyed.select(BAR_MONTH).distinct().collect()]
+        if months:
+            rows = keyed
+            if path_exists(spark, data):
+                stored = spark.read.parquet(data).where(F.col(BAR_MONTH).isin(months))
+                rows = stored.select(*RAW_COLUMNS, BAR_MONTH).unionByName(keyed)
+            merged = current_bars(rows).withColumn(BAR_MONTH, F.trunc("date", "month"))
+            staging = f"{table}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
+            merged.write.partitionBy(BAR_MONTH).parquet(staging)
+            (spark.read.parquet(staging).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(BAR_MONTH).parquet(data))
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+    return apply
+
+
 def stream_current_bars(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        pattern: str = "*.parquet") -> DataFrame:
     """Upsert every micro-batch into the current-bar table, newest delivery winning."""
-    merge = lambda current, batch: merge_current_bars(current, batch)
     _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(_versioned_merge(table, merge)))
-    return spark.read.parquet(latest_version(spark, table))
+         .foreachBatch(_month_merge(table)))
+    return spark.read.parquet(f"{table}/data").drop(BAR_MONTH)
 
 
 LATEST_COLUMNS = ["ticker", "date", "close", "volume", "loaded_at", "load_id"]
