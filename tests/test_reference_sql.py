@@ -42,6 +42,7 @@ OVER_CURRENT_FACT = {
     "rolling_benchmark_correlation_60": (jobs.rolling_benchmark_correlation_60,
                                          returns.ROLLING_BENCHMARK_CORRELATION_60_SQL),
     "annual_excess_returns": (jobs.annual_excess_returns, returns.ANNUAL_EXCESS_RETURNS_SQL),
+    "rolling_beta_60": (jobs.rolling_beta_60, returns.ROLLING_BETA_60_SQL),
 }
 
 

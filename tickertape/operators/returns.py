@@ -280,6 +280,27 @@ def rolling_benchmark_correlation(fact: DataFrame, rows: int = 60, min_pairs: in
                          F.when(ok, F.corr(r, b).over(w)).alias("correlation"))
 
 
+def rolling_benchmark_beta(fact: DataFrame, rows: int = 60, min_pairs: int = 20) -> DataFrame:
+    """Trailing beta of a ticker's daily returns to the benchmark's, over its last ``rows`` bars.
+
+    A pair is a bar of the window with a return on a date the benchmark also
+    has one. beta = population covariance / population variance of the
+    benchmark over the pairs; NULL below ``min_pairs`` pairs or when the
+    benchmark is constant there.
+    """
+    bench = _benchmark_rows(fact, ["daily_return_pct"])
+    joined = others(fact).select("ticker", "price_date", "daily_return_pct").join(bench, "price_date", "left")
+    both = F.col("daily_return_pct").isNotNull() & F.col("bench_daily_return_pct").isNotNull()
+    r = F.when(both, _d("daily_return_pct"))
+    b = F.when(both, _d("bench_daily_return_pct"))
+    w = Window.partitionBy("ticker").orderBy("price_date").rowsBetween(-(rows - 1), 0)
+    pairs = F.count_if(both).over(w)
+    var_b = F.var_pop(b).over(w)
+    ok = (pairs >= min_pairs) & (var_b > 0)
+    return joined.select("ticker", "price_date", pairs.cast("int").alias("pairs"),
+                         F.when(ok, F.covar_pop(r, b).over(w) / var_b).alias("beta"))
+
+
 def annual_excess_returns(annual: DataFrame, fact: DataFrame) -> DataFrame:
     """Calendar-year return minus the benchmark's return for the same year."""
     bench_name = benchmark_ticker(fact)
@@ -542,3 +563,20 @@ SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY mean_return_
            AS rank
 FROM per
 """
+
+ROLLING_BETA_60_SQL = f"""
+WITH bench AS (SELECT price_date, daily_return_pct AS b FROM current_fact WHERE ticker = ({_BENCHMARK_SQL})),
+joined AS (SELECT f.ticker, f.price_date,
+                  CASE WHEN f.daily_return_pct IS NOT NULL AND bench.b IS NOT NULL
+                       THEN CAST(f.daily_return_pct AS DOUBLE) END AS r,
+                  CASE WHEN f.daily_return_pct IS NOT NULL AND bench.b IS NOT NULL
+                       THEN CAST(bench.b AS DOUBLE) END AS b
+           FROM current_fact f LEFT JOIN bench ON f.price_date = bench.price_date
+           WHERE f.ticker <> ({_BENCHMARK_SQL})),
+framed AS (SELECT ticker, price_date, CAST(count(r) OVER w AS INTEGER) AS pairs,
+                  var_pop(b) OVER w AS vb, covar_pop(r, b) OVER w AS cv
+           FROM joined
+           WINDOW w AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW))
+SELECT ticker, price_date, pairs, CASE WHEN pairs >= 20 AND vb > 0 THEN cv / vb END AS beta
+FROM framed
+"""

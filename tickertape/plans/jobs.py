@@ -389,6 +389,11 @@ def risk_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.risk_return_summary(_current(spark, data_dir))
 
 
+def rolling_beta_60(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling 60-bar beta of each ticker's daily returns to the benchmark index."""
+    return returns.rolling_benchmark_beta(_current(spark, data_dir), 60, 20)
+
+
 def annual_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = _current(spark, data_dir)
     return returns.annual_excess_returns(returns.annual_returns(fact), fact)
