@@ -13,6 +13,7 @@ bounded size, only those members of a band that are still in different component
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from math import comb
 
@@ -42,33 +43,41 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def shingle_sets(texts: pd.Series, width: int) -> list[np.ndarray]:
+def shingle_sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles of width words.
 
-    bytes.lower and bytes.split know only ASCII letters and white space, as wanted here.
+    bytes.lower and bytes.split know only ASCII letters and white space, as wanted here. Words
+    are hashed for some texts at a time, which is fast and keeps memory small.
     """
-    words = [t.encode("utf-8", "surrogatepass").lower().split() if t else [] for t in texts]
-    flat = [w for ws in words for w in ws]
+    held: list[list[bytes]] = []
+    size = 0
+    for text in texts:
+        held.append(text.encode("utf-8", "surrogatepass").lower().split() if text else [])
+        size += len(held[-1])
+        if size > 50_000:
+            yield from hashed_sets(held, width)
+            held, size = [], 0
+    yield from hashed_sets(held, width)
+
+
+def hashed_sets(texts: list[list[bytes]], width: int) -> Iterator[np.ndarray]:
+    flat = [w for words in texts for w in words]
     hashed = pd.util.hash_array(np.array(flat, dtype=object)) if flat else np.empty(0, np.uint64)
-    sets, end = [], 0
-    for ws in words:
-        start, end = end, end + len(ws)
+    end = 0
+    for words in texts:
+        start, end = end, end + len(words)
         h = hashed[start:end]
         n = min(width, len(h))
-        if not n:
-            sets.append(h.astype(np.uint64))
-            continue
-        joined = np.full(len(h) - n + 1, n, np.uint64)
+        joined = np.full(max(len(h) - n + 1, 0) if n else 0, n, np.uint64)
         for k in range(n):
             joined = mixed(joined + h[k:len(h) - n + 1 + k] * _PLACES[k])
-        sets.append(np.unique(joined))
-    return sets
+        yield np.unique(joined)
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     lowest = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(hashes), 4096):
-        part = hashes[start:start + 4096]
+    for start in range(0, len(hashes), 1024):
+        part = hashes[start:start + 1024]
         products = part[None, :] * _FACTORS[:, None]
         lowest = np.minimum(lowest, (products ^ (products >> np.uint64(29))).min(axis=1))
     return mixed(lowest)
