@@ -10,6 +10,7 @@ import os
 import re
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tickertape.llm.tables import read_table, record
 
 SPACE = "▁"
 #: Different words whose pieces a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 class PieceCoder:
@@ -104,8 +105,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(texts: pd.Series) -> pd.DataFrame:
         if not coders:
             coders.append(PieceCoder(model))
-        ids = [None if t is None else coders[0].encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [None if i is None else coders[0].decode(i) for i in ids]}, columns=kind.names)
+        ids = [None if t is None else np.array(coders[0].encode(t), np.int32) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [None if i is None else coders[0].decode(i.tolist()) for i in ids]}, columns=kind.names)
 
     return docs.select("doc_id", F.pandas_udf(encode, kind)("text").alias("e")).select("doc_id", "e.*")
 
