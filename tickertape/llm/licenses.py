@@ -62,7 +62,7 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-long"]),
     ("all-rights-reserved", ["reserved"]),
 ]
-#: Every known sentence has one of these, so that other texts are passed over.
+#: Every rule has a sentence with one of these, so that other texts are passed over.
 HINT = r"(?i)licen[sc]e|rights\s+reserved|permission|redistribut"
 #: A sentence ends with its mark before white space. Initials and "v. 2" are no concern here.
 SENTENCE_END = r"(?<=[.!?:]|LICENSE-2\.0)\s+"

@@ -25,11 +25,11 @@ def line_hash(line: str) -> int:
     return int.from_bytes(hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
 
 
-def cut_lines(text: str | None, min_words: int, window: int, rarity: int) -> list[tuple[int, int, int, str]]:
+def cut_lines(text: str | None, long_line: int, window: int, rarity: int) -> list[tuple[int, int, int, str]]:
     """The chunks of a text: first line, number of lines, number of words, text.
 
     The rolling hash covers the last ``window`` lines of the chunk so far. One line in
-    ``rarity`` ends a chunk. A line of min_words or more is a chunk by itself.
+    ``rarity`` ends a chunk. A line of long_line words or more is a chunk by itself.
     """
     chunks, held, hashes, words = [], [], [], 0
     lines = text.split("\n") if text else []
@@ -40,7 +40,7 @@ def cut_lines(text: str | None, min_words: int, window: int, rarity: int) -> lis
 
     for i, line in enumerate(lines):
         n = len(line.encode("utf-8", "surrogatepass").split())
-        if n >= min_words:
+        if n >= long_line:
             close(i)
             chunks.append((i, 1, n, line))
             held, hashes, words = [], [], 0
@@ -58,14 +58,14 @@ def cut_lines(text: str | None, min_words: int, window: int, rarity: int) -> lis
     return chunks
 
 
-def repeated_chunks(docs: DataFrame, min_words: int = 25, window: int = 2, rarity: int = 2) -> DataFrame:
+def repeated_chunks(docs: DataFrame, min_words: int = 25, long_line: int = 8, window: int = 2, rarity: int = 2) -> DataFrame:
     """Later occurrences of repeated passages: doc_id, text_hash, start, lines, words, first_doc.
 
     Neighbouring repeated chunks form one passage. Only passages of min_words words or more are
     listed, so that short headings stay. The first occurrence of a chunk, by doc_id and then
     line, is not listed.
     """
-    chunks = F.pandas_udf(lambda texts: pd.Series([cut_lines(t, min_words, window, rarity) for t in texts]), T.ArrayType(CHUNK))
+    chunks = F.pandas_udf(lambda texts: pd.Series([cut_lines(t, long_line, window, rarity) for t in texts]), T.ArrayType(CHUNK))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(chunks("text")).alias("c")).select("doc_id", "text_hash", "c.*")
     found = stored(found.withColumn("hash", F.xxhash64("text")), "chunks")
     at = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "start")
