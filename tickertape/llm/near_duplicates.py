@@ -184,6 +184,20 @@ def link_block(percent: int, miss: float):
     return find
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """docs without most of the rows whose doc_id is not among ids.
+
+    The ids set bits in a bitmap of 2 MB at most, which every task gets. So texts that nobody
+    compares are left out before the shuffle instead of after it.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << 24))
+    part, bit = (lambda c: F.shiftright(place(c), 15)), (lambda c: F.pmod(place(c), F.lit(1 << 15)))
+    maps = ids.groupBy(part("id").alias("part")).agg(F.bitmap_construct_agg(bit("id")).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit("doc_id"), 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, F.pmod(bit("doc_id"), F.lit(8)).cast("int")) == 1
+    return docs.join(F.broadcast(maps), part("doc_id") == F.col("part")).filter(found).drop("part", "bits")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """Each document's component of near duplicates: doc_id, n_shingles, component_id, kept.
 
@@ -208,9 +222,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     buckets = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("sum"))
     buckets = buckets.filter("n > 1").groupBy("n", "first", "sum").agg(F.min("band").alias("band"))
     members = stored(banded.join(buckets.select("band", "first", "n"), "band"), "band-members")
-    shared = members.select("id").distinct()
+    shared = stored(members.select("id").distinct(), "compared")
     to_sets = F.pandas_udf(lambda texts: pd.Series([s.astype(np.int64) for s in shingle_sets(texts, width)]), T.ArrayType(T.LongType()))
-    sets = stored(docs.join(shared, docs["doc_id"] == shared["id"], "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(likely_among(docs, shared).join(shared, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
                   .select(F.col("doc_id").alias("id"), to_sets("text").alias("shingles")), "shingles")
 
     # First pass: each class against the smallest member of its buckets that agrees best.
