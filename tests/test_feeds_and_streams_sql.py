@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
+from tickertape.functions.times import start_of_hour, wall_clock
 from tickertape.operators import metrics, returns, staging
 from tickertape.plans import jobs
 from tickertape.plans.pipeline import over_current_fact, over_price_fact, sql_text
@@ -71,3 +73,38 @@ def test_stream_current_bars_over_several_files_and_a_restart(spark):
     assert_same_rows(first, want)
     again = streams.stream_current_bars(spark, landing, table, checkpoint)
     assert_same_rows(again, want)
+
+
+@pytest.mark.parametrize("name", sorted(n for n in OVER_LANDED_TABLES if n.startswith("stream")))
+def test_streams_read_a_table_of_part_files(spark, name):
+    d, root = data_dir("odd"), tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    spark.read.parquet(os.path.join(d, "bar_feed.parquet")).repartition(2).write.parquet(os.path.join(root, "bar_feed.parquet"))
+    job, sql = OVER_LANDED_TABLES[name]
+    assert_same_rows(job(spark, root), duck(d, sql))
+
+
+@pytest.mark.parametrize("name", ["source_freshness", "bars_as_of_load_time", "stream_load_volume_hourly"])
+def test_load_times_do_not_depend_on_the_session_time_zone(spark, name):
+    d, zone = data_dir("odd"), spark.conf.get("spark.sql.session.timeZone")
+    job, sql = OVER_LANDED_TABLES[name]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert_same_rows(job(spark, d), duck(d, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_hours_that_clocks_skip_stay(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        time = wall_clock(dt.datetime(2027, 3, 14, 2, 30))
+        assert spark.range(1).select(start_of_hour(time)).first()[0] == dt.datetime(2027, 3, 14, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_without_an_index_every_ticker_is_compared(spark):
+    fact = spark.createDataFrame([("AA", dt.date(2026, 1, 5), 1.5), (None, dt.date(2026, 1, 5), 2.0)],
+                                 "ticker string, price_date date, cumulative_return_pct double")
+    assert [tuple(r) for r in returns.relative_strength(fact).collect()] == [("AA", dt.date(2026, 1, 5), 1.5, None, None)]

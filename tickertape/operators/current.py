@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import finite
+from tickertape.functions.times import wall_clock
 
 RAW_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "volume", "loaded_at", "load_id"]
 VERSION_COLUMNS = ["open", "high", "low", "close", "volume"]
@@ -47,7 +48,7 @@ def merge_current_bars(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def bars_as_of(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Current bars as they were known at ``as_of``: only deliveries landed by then."""
-    known = raw.where(F.col("loaded_at").isNotNull() & (F.col("loaded_at") <= F.lit(as_of)))
+    known = raw.where(F.col("loaded_at").isNotNull() & (F.col("loaded_at") <= wall_clock(as_of)))
     return current_bars(known)
 
 

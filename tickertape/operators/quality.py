@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickertape.functions.labels import MOMENTUM_SIGNALS, RETURN_CATEGORIES
+from tickertape.functions.times import wall_clock
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("relation", T.StringType()),
@@ -134,14 +135,14 @@ ERROR_AFTER = dt.timedelta(hours=48)
 def freshness_status(newest, as_of: dt.datetime, warn_after=WARN_AFTER, error_after=ERROR_AFTER):
     """'error' past the error limit or without a load time, 'warn' past the warn limit, else 'pass'."""
     return (F.when(newest.isNull(), F.lit("error"))
-            .when(newest < F.lit(as_of - error_after), F.lit("error"))
-            .when(newest < F.lit(as_of - warn_after), F.lit("warn"))
+            .when(newest < wall_clock(as_of - error_after), F.lit("error"))
+            .when(newest < wall_clock(as_of - warn_after), F.lit("warn"))
             .otherwise(F.lit("pass")))
 
 
 def age_seconds(newest, as_of: dt.datetime):
     """Whole seconds from ``newest`` to ``as_of``, negative when newest is later."""
-    return F.timestamp_diff("SECOND", newest, F.lit(as_of)).cast("long")
+    return F.timestamp_diff("SECOND", newest, wall_clock(as_of)).cast("long")
 
 
 def check_freshness(df: DataFrame, column: str, as_of: dt.datetime,

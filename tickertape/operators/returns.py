@@ -238,7 +238,8 @@ def _benchmark_rows(fact: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def others(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("ticker") != benchmark_ticker(fact))
+    """Rows of every ticker but the benchmark; all tickers where there is no index."""
+    return fact.where(F.col("ticker").isNotNull() & ~F.col("ticker").eqNullSafe(benchmark_ticker(fact)))
 
 
 def beta_to_benchmark(fact: DataFrame, min_days: int = 60) -> DataFrame:
@@ -306,7 +307,7 @@ def annual_excess_returns(annual: DataFrame, fact: DataFrame) -> DataFrame:
     bench_name = benchmark_ticker(fact)
     bench = F.broadcast(annual.where(F.col("ticker") == bench_name)
                         .select("year", F.col("return_pct").alias("bench_return_pct")))
-    rows = annual.where((F.col("ticker") != bench_name) & F.col("return_pct").isNotNull())
+    rows = annual.where(F.col("ticker").isNotNull() & ~F.col("ticker").eqNullSafe(bench_name) & F.col("return_pct").isNotNull())
     joined = rows.select("ticker", "year", "return_pct").join(bench, "year", "left")
     excess = (F.col("return_pct") - F.col("bench_return_pct")).cast(PRICE)
     return joined.select("ticker", "year", "return_pct", "bench_return_pct", excess.alias("excess_pct"),

@@ -438,7 +438,9 @@ def return_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 # Streams: the landed bar files are the stream source; each run gets fresh
 # output and checkpoint folders in the shared folder and drains what has landed.
 
-LANDED_BARS = "bar_feed.parquet"
+def _landed_bars(data_dir: str) -> str:
+    """The landed bars, a file or a folder of part files. A stream takes a single file only by a pattern."""
+    return table_path(data_dir, "{bar_feed}.parquet")
 
 
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -447,28 +449,23 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_staged_bars(spark, data_dir, *_stream_dirs(spark, "stream-staged"),
-        pattern=LANDED_BARS)
+    return streams.stream_staged_bars(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-staged"))
 
 
 def stream_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_current_bars(spark, data_dir, *_stream_dirs(spark, "stream-current"),
-        pattern=LANDED_BARS)
+    return streams.stream_current_bars(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-current"))
 
 
 def stream_load_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_load_volume_hourly(spark, data_dir, *_stream_dirs(spark, "stream-hourly"),
-        pattern=LANDED_BARS)
+    return streams.stream_load_volume_hourly(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-hourly"))
 
 
 def stream_latest_bar_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_latest_bar_per_ticker(spark, data_dir, *_stream_dirs(spark, "stream-latest"),
-        pattern=LANDED_BARS)
+    return streams.stream_latest_bar_per_ticker(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-latest"))
 
 
 def stream_batch_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_batch_quality_counts(spark, data_dir, *_stream_dirs(spark, "stream-quality"),
-        pattern=LANDED_BARS)
+    return streams.stream_batch_quality_counts(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-quality"))
 
 
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import finite, is_missing
+from tickertape.functions.times import start_of_hour
 from tickertape.operators.current import RAW_COLUMNS, current_bars
 from tickertape.operators.staging import is_valid_bar, staged_bars
 from tickertape.plans.incremental import latest_version, path_exists
@@ -33,7 +34,7 @@ from tickertape.sources.tables import RAW_BARS
 
 def read_landed_bars(spark: SparkSession, landing: str, pattern: str = "*.parquet",
                      files_per_batch: int = 1) -> DataFrame:
-    """Bar files landing in the folder ``landing`` whose names match ``pattern``."""
+    """Bar files landing in ``landing``, a folder or a path pattern, whose names match ``pattern``."""
     return (spark.readStream.schema(RAW_BARS).option("maxFilesPerTrigger", files_per_batch)
             .option("pathGlobFilter", pattern).parquet(landing))
 
@@ -142,7 +143,7 @@ def _partials(table: str, partial: Callable[[DataFrame], DataFrame]):
 def hourly_partials(rows: DataFrame) -> DataFrame:
     """Per load hour, load and ticker: rows and missing closes (exact, mergeable counts)."""
     timed = rows.where(F.col("loaded_at").isNotNull())
-    return timed.groupBy(F.date_trunc("hour", "loaded_at").cast("timestamp_ntz").alias("window_start"),
+    return timed.groupBy(start_of_hour(F.col("loaded_at")).alias("window_start"),
                          "load_id", "ticker").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_missing("close")).alias("null_close"))
 
