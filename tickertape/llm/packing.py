@@ -136,7 +136,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, length: int = LENGTH) -> DataF
 
     Documents keep the order of their partition, and each partition is packed by itself, so
     nothing is shuffled and a lost task repeats the same work. A NULL text is an empty one:
-    its only id is 0. Repeated rows are packed each. An empty table gives no pieces. Other
+    its only id is 0. A special token's name in a text is ordinary text. Repeated rows are packed each. An empty table gives no pieces. Other
     columns are ignored.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
