@@ -154,6 +154,17 @@ def test_repeated_passages_go_and_headings_stay(spark):
         assert found[i]["text"].startswith("Heading\n") and all(line in found[i]["text"] for line in own[i])
 
 
+def test_a_very_common_passage_stays_only_in_its_first_document(spark):
+    rng = random.Random(12)
+    passage, n = prose(rng, 60), line_chunks.COMMON + 200
+    texts = [(i, f"{prose(rng, 12)}\n{passage}\n{prose(rng, 12)}") for i in range(n)]
+    rows = line_chunks.without_repeats(docs(spark, texts)).collect()
+    assert len(rows) == n
+    for row in rows:
+        own = texts[row.doc_id][1].split("\n")
+        assert row.text.split("\n") == (own if row.doc_id == 0 else [own[0], own[2]])
+
+
 def test_surrogates_are_distinct_consistent_and_keep_the_format(spark):
     texts = [(1, "Write to Jo.5@mail.example.com or +1 (017) 555-7713. Mr. John Smith met Mrs. Mary Jones."),
              (2, "JO.5@MAIL.EXAMPLE.COM again, Mr. Smith; card 4952 9359 0025 3052."), (3, "4952935900253052"),

@@ -19,6 +19,9 @@ from tickertape.llm.tables import read_table, record, stored
 
 CHUNK = record(start=T.IntegerType(), lines=T.IntegerType(), words=T.IntegerType(), text=T.StringType())
 MASK = (1 << 64) - 1
+#: Parts over which the occurrences of one chunk are spread in joins, and the occurrences from
+#: which its text is copied to all of them.
+PARTS, COMMON = 32, 1000
 
 
 def line_hash(line: str) -> int:
@@ -67,12 +70,20 @@ def repeated_chunks(docs: DataFrame, min_words: int = 25, long_line: int = 8, wi
     """
     chunks = F.pandas_udf(lambda texts: pd.Series([cut_lines(t, long_line, window, rarity) for t in texts]), T.ArrayType(CHUNK))
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(chunks("text")).alias("c")).select("doc_id", "text_hash", "c.*")
-    found = stored(found.withColumn("hash", F.xxhash64("text")), "chunks")
+    part = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(PARTS)).cast("int")
+    found = stored(found.withColumn("hash", F.xxhash64("text")).withColumn("part", part), "chunks")
     at = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "start")
-    firsts = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(at).alias("first")).filter("n > 1")
-    again = stored(found.join(firsts.select("hash", "first"), "hash").withColumn("is_first", at == F.col("first")), "repeated")
-    originals = again.filter("is_first").dropDuplicates(["hash"]).select("hash", F.col("text").alias("first_text"), F.col("doc_id").alias("first_doc"))
-    repeats = again.filter("NOT is_first").join(originals, "hash").filter("text = first_text")
+    # Each chunk's first occurrence goes to the parts that have the chunk, and to no others.
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("part")))
+    firsts = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(at).alias("first"), used.alias("used")).filter("n > 1")
+    every = F.sequence(F.lit(0), F.lit(PARTS - 1))
+    firsts = firsts.select("hash", "n", "first", F.explode(F.filter(every, lambda i: F.getbit("used", i) == 1)).alias("part"))
+    again = found.join(firsts, ["hash", "part"]).withColumn("is_first", at == F.col("first"))
+    again = stored(again.drop("first").withColumn("part", F.when(F.col("n") > COMMON, F.col("part")).otherwise(0)), "repeated")
+    originals = again.filter("is_first").dropDuplicates(["hash"]).select(
+        "hash", F.explode(F.when(F.col("n") > COMMON, every).otherwise(F.array(F.lit(0)))).alias("part"),
+        F.col("text").alias("first_text"), F.col("doc_id").alias("first_doc"))
+    repeats = again.filter("NOT is_first").join(originals, ["hash", "part"]).filter("text = first_text")
     repeats = repeats.select("doc_id", "text_hash", "start", "lines", "words", "first_doc").dropDuplicates(["doc_id", "text_hash", "start"])
     # The first line less the lines repeated before it is the same for neighbouring chunks.
     before = Window.partitionBy("doc_id", "text_hash").orderBy("start")
