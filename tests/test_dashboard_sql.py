@@ -6,7 +6,7 @@ import pytest
 
 from tickertape.operators import dashboard
 from tickertape.plans import jobs
-from tickertape.plans.pipeline import over_price_fact
+from tickertape.plans.pipeline import over_price_fact, sql_text
 
 from conftest import assert_same_rows, data_dir, duck
 
@@ -31,6 +31,23 @@ def test_over_price_fact(spark, folder, name):
     assert_same_rows(job(spark, d), duck(d, over_price_fact(sql)))
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_ticker_summary(spark, folder):
+    d = data_dir(folder)
+    sql = over_price_fact(f"WITH dimension AS ({sql_text('ticker_dimension')}) {dashboard.TICKER_SUMMARY_SQL}")
+    assert_same_rows(jobs.ticker_summary(spark, d), duck(d, sql))
+
+
+def test_date_bounds_read_only_what_they_need(spark):
+    plan = jobs.dashboard_date_bounds(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+
+
+def test_unused_metrics_are_not_computed(spark):
+    plan = jobs.weekly_bars(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+
+
 def _null_last(v):
     return (v is None, v if v is not None else 0)
 

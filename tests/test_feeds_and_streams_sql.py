@@ -62,6 +62,12 @@ def test_stream_current_bars(spark):
     assert_same_rows(jobs.stream_current_bars(spark, d), duck(d, sql_text("current_bars")))
 
 
+def test_current_bars_by_month(spark):
+    d = data_dir("odd")
+    want = f"SELECT *, CAST(date_trunc('month', date) AS DATE) AS month_start FROM ({sql_text('current_bars')}) AS bars"
+    assert_same_rows(jobs.current_bars_by_month(spark, d), duck(d, want))
+
+
 def test_stream_current_bars_over_several_files_and_a_restart(spark):
     d = data_dir("odd")
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")

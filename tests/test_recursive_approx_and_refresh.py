@@ -14,6 +14,8 @@ import pytest
 from tickertape.plans import jobs
 from tickertape.plans.incremental import replace_after
 from tickertape.plans.pipeline import build_fact, over_current_fact
+from tickertape.sources import months
+from tickertape.sources.months import read_months, replace_months
 
 from conftest import assert_same_rows, data_dir, duck
 
@@ -136,13 +138,38 @@ def test_refresh_rerun_keeps_earlier_rows_and_stores_later_rows_once(spark):
     raw = spark.read.parquet(os.path.join(d, "bar_feed.parquet"))
     target = os.path.join(tempfile.mkdtemp(prefix="refresh-", dir="/tmp"), "fact")
     cutoff = dt.date(2026, 7, 1)
+    full = build_fact(raw)
+    stored = lambda: read_months(spark, target, full.schema)
+    earlier = lambda: sorted(map(tuple, stored().where(f"price_date <= DATE '{cutoff}'").collect()), key=repr)
     replace_after(spark, raw, target, cutoff)
-    before = sorted(map(tuple, spark.read.parquet(target).where(f"price_date <= DATE '{cutoff}'")
-                        .drop("fact_month").collect()), key=repr)
+    before = earlier()
     replace_after(spark, raw, target, cutoff)
-    stored = spark.read.parquet(target).drop("fact_month")
-    full = build_fact(raw)
-    assert stored.where("price_date IS NOT NULL").exceptAll(full.where("price_date IS NOT NULL")).count() == 0
-    assert full.where("price_date IS NOT NULL").exceptAll(stored.where("price_date IS NOT NULL")).count() == 0
-    after_rerun = sorted(map(tuple, stored.where(f"price_date <= DATE '{cutoff}'").collect()), key=repr)
-    assert before == after_rerun
+    assert stored().exceptAll(full).count() == 0
+    assert full.exceptAll(stored()).count() == 0
+    assert before == earlier()
+
+
+def test_refresh_drops_months_that_left_the_raw_bars(spark):
+    raw = spark.read.parquet(os.path.join(data_dir("odd"), "bar_feed.parquet"))
+    target = os.path.join(tempfile.mkdtemp(prefix="refresh-", dir="/tmp"), "fact")
+    cutoff = dt.date(2026, 7, 1)
+    assert replace_after(spark, raw, target, cutoff).where("price_date >= DATE '2026-12-01'").count() > 0
+    shorter = raw.where("date < DATE '2026-12-01'")
+    got, want = replace_after(spark, shorter, target, cutoff), build_fact(shorter).where(f"price_date > DATE '{cutoff}'")
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_a_write_that_stops_half_way_changes_nothing(spark, monkeypatch):
+    table = os.path.join(tempfile.mkdtemp(prefix="months-", dir="/tmp"), "table")
+    rows = lambda *r: spark.createDataFrame([(dt.date(2026, m, d) if m else None, v) for m, d, v in r], "day date, v int")
+    stored = lambda: sorted((r.v for r in read_months(spark, table, rows((1, 1, 1)).schema).collect()))
+    replace_months(rows((1, 5, 1), (2, 5, 2), (None, None, 3)), table, "day", lambda month: True)
+    assert stored() == [1, 2, 3]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(months, "stored_months", lambda *_: 1 / 0)  # after the rows, before the index
+        with pytest.raises(ZeroDivisionError):
+            replace_months(rows((2, 6, 9)), table, "day", lambda month: month >= "2026-02-01")
+    os.makedirs(os.path.join(table, "index", "v00000002"))  # an index whose write stopped
+    assert stored() == [1, 2, 3]
+    replace_months(rows((2, 6, 9)), table, "day", lambda month: month >= "2026-02-01")
+    assert stored() == [1, 3, 9]

@@ -1,69 +1,36 @@
-"""Tables changed in place: a fact refreshed after a cutoff and a merged current-bar table.
+"""Stored tables brought up to date: a fact refreshed after a cutoff and a merged current-bar table.
 
-Parquet has no transactions, so neither table is overwritten by a plan that
-reads it. The fact is partitioned by month and only the months after the
-cutoff are replaced (dynamic partition overwrite), from rows first written to a
-staging folder. The current-bar table is kept as numbered versions; a merge
+Neither table is overwritten in place. The fact is kept by month, and a refresh commits the
+months after the cutoff at once. The current-bar table is kept as numbered versions; a merge
 writes the next version from the latest one and readers take the highest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.operators.current import RAW_COLUMNS, merge_current_bars
 from tickertape.plans import pipeline
-
-MONTH = "fact_month"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(MONTH, F.trunc("price_date", "month"))
+from tickertape.sources.months import latest_version, read_months, replace_months, stored_months
 
 
 def replace_after(spark: SparkSession, raw: DataFrame, target: str, cutoff: dt.date) -> DataFrame:
     """Replace the stored fact rows dated after ``cutoff``; return them as stored.
 
-    A missing table is first built in full. Rows up to the cutoff are never
-    rewritten except for being copied unchanged within the cutoff's own month.
+    A missing table is first built in full. Rows up to the cutoff are never rewritten except
+    for being copied unchanged within the cutoff's own month. Later months that the raw bars
+    no longer have leave the table.
     """
-    if not path_exists(spark, target):
-        _with_month(pipeline.build_fact(raw)).write.partitionBy(MONTH).parquet(target)
-    stored = spark.read.parquet(target)
-    boundary = dt.date(cutoff.year, cutoff.month, 1)
-    kept = stored.where((F.col(MONTH) == F.lit(boundary)) & (F.col("price_date") <= F.lit(cutoff)))
-    fresh = _with_month(pipeline.fact_after(raw, cutoff))
-    staging = f"{target.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
-    fresh.unionByName(kept).write.partitionBy(MONTH).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target))
-    result = spark.read.parquet(target).where(F.col("price_date") > F.lit(cutoff))
-    return result.drop(MONTH)
-
-
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """The highest numbered complete version folder of a versioned table."""
-    if not path_exists(spark, table):
-        return None
-    fs, p = _fs(spark, table)
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    done = [n for n in names if n.startswith("v") and path_exists(spark, f"{table}/{n}/_SUCCESS")]
-    return f"{table}/{max(done)}" if done else None
+    if not stored_months(spark, target):
+        replace_months(pipeline.build_fact(raw), target, "price_date", lambda month: True)
+    since = cutoff.replace(day=1).isoformat()
+    fresh = pipeline.fact_after(raw, cutoff)
+    kept = read_months(spark, target, fresh.schema, lambda month: month == since).where(F.col("price_date") <= F.lit(cutoff))
+    replace_months(fresh.unionByName(kept), target, "price_date", lambda month: month >= since)
+    return read_months(spark, target, fresh.schema, lambda month: month >= since).where(F.col("price_date") > F.lit(cutoff))
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:

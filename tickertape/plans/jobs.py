@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertape.operators import audits, current, dashboard, learning, quality, returns, technicals
 from tickertape.operators.marts import ticker_dimension as dimension_of
@@ -19,6 +20,7 @@ from tickertape.operators.staging import staged_bars as staged_of
 from tickertape.operators.series import SEQ
 from tickertape.plans import pipeline
 from tickertape.session import run_dir, table_path
+from tickertape.sources.months import MONTH
 from tickertape.sources.tables import publish_table, read_input, reload_raw_bars
 from tickertape.streaming import jobs as streams
 
@@ -236,61 +238,78 @@ def ticker_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ticker_coverage_by_year(current_fact_rows(spark, data_dir), _calendar(spark, data_dir))
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` once and read it back, so later scans neither recompute it nor carry its lineage."""
-    return publish_table(df, table_path(run_dir(spark, name), name))
+def _columns(spark: SparkSession, fact: DataFrame, columns: list[str]) -> DataFrame:
+    """The named fact columns stored once, for queries that scan them several times.
+
+    Catalyst drops the metrics that none of them needs before anything is written.
+    """
+    return publish_table(fact.select(*columns), table_path(run_dir(spark, "columns"), "fact"))
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published price fact, as the dashboard reads it, with each row's series position."""
-    return _stored(spark, pipeline.build_fact_with_position(_raw(spark, data_dir)), "fct_stock_prices")
+def _fact_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return _columns(spark, pipeline.build_fact_with_position(_raw(spark, data_dir)), list(columns))
 
 
 def dashboard_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.dashboard_fact_load(_fact(spark, data_dir))
+    return dashboard.dashboard_fact_load(pipeline.build_fact(_raw(spark, data_dir)))
+
 
+# The fact has the tickers, dates and volumes of the staged bars, so these queries skip its metrics.
 
 def dashboard_ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.distinct_tickers(_fact(spark, data_dir))
+    return dashboard.distinct_tickers(staged_bars(spark, data_dir))
 
 
 def dashboard_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.date_bounds(_fact(spark, data_dir))
+    return dashboard.date_bounds(staged_bars(spark, data_dir))
+
+
+def volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.volume_series(staged_bars(spark, data_dir), _requests(spark, data_dir))
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.request_validation(_requests(spark, data_dir), staged_bars(spark, data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.latest_snapshot(_fact(spark, data_dir), _requests(spark, data_dir), position=SEQ)
+    fact = _fact_columns(spark, data_dir, "ticker", "price_date", "close_price", "daily_return_pct", "cumulative_return_pct", SEQ)
+    return dashboard.latest_snapshot(fact, _requests(spark, data_dir), position=SEQ)
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.price_series(_fact(spark, data_dir), _requests(spark, data_dir))
+    fact = _fact_columns(spark, data_dir, "ticker", "price_date", "close_price", "ma_7", "ma_30", "ma_90")
+    return dashboard.price_series(fact, _requests(spark, data_dir))
 
 
 def cumulative_return_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.cumulative_return_series(_fact(spark, data_dir), _requests(spark, data_dir))
+    fact = _fact_columns(spark, data_dir, "ticker", "price_date", "cumulative_return_pct")
+    return dashboard.cumulative_return_series(fact, _requests(spark, data_dir))
 
 
-def volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.volume_series(_fact(spark, data_dir), _requests(spark, data_dir))
+def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table of each dashboard request: its tickers' figures over their whole history."""
+    dimension = pipeline.build_dimension(_raw(spark, data_dir), _reference(spark, data_dir))
+    return dashboard.ticker_summary(dimension, _requests(spark, data_dir))
 
 
 def popular_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.popular_tickers(_requests(spark, data_dir), _reference(spark, data_dir))
 
 
-def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.request_validation(_requests(spark, data_dir), _fact(spark, data_dir))
-
-
 def request_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.request_correlation_matrix(_current(spark, data_dir), _requests(spark, data_dir))
+    return dashboard.request_correlation_matrix(_current_columns(spark, data_dir, "daily_return_pct"), _requests(spark, data_dir))
 
 
 # Analytics over current bars: one valid bar per ticker and date.
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published current fact: analytics scan it, often more than once per query."""
-    return _stored(spark, current_fact_rows(spark, data_dir), "fct_current_prices")
+    """The current fact as a plan, of which each query computes only what it reads."""
+    return current_fact_rows(spark, data_dir)
+
+
+def _current_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return _columns(spark, current_fact_rows(spark, data_dir), ["ticker", "price_date", *columns])
 
 
 def rolling_volatility_30(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +349,7 @@ def momentum_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return technicals.fill_missing_sessions(_current(spark, data_dir), audits.session_days(_calendar(spark, data_dir)))
+    return technicals.fill_missing_sessions(_current_columns(spark, data_dir, "close_price"), audits.session_days(_calendar(spark, data_dir)))
 
 
 def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,11 +410,11 @@ def risk_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_beta_60(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 60-bar beta of each ticker's daily returns to the benchmark index."""
-    return returns.rolling_benchmark_beta(_current(spark, data_dir), 60, 20)
+    return returns.rolling_benchmark_beta(_current_columns(spark, data_dir, "daily_return_pct"), 60, 20)
 
 
 def annual_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = _current(spark, data_dir)
+    fact = _current_columns(spark, data_dir, "close_price")
     return returns.annual_excess_returns(returns.annual_returns(fact), fact)
 
 
@@ -408,15 +427,15 @@ def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beta_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.beta_to_benchmark(_current(spark, data_dir))
+    return returns.beta_to_benchmark(_current_columns(spark, data_dir, "daily_return_pct"))
 
 
 def relative_strength_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.relative_strength(_current(spark, data_dir))
+    return returns.relative_strength(_current_columns(spark, data_dir, "cumulative_return_pct"))
 
 
 def rolling_benchmark_correlation_60(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.rolling_benchmark_correlation(_current(spark, data_dir), 60)
+    return returns.rolling_benchmark_correlation(_current_columns(spark, data_dir, "daily_return_pct"), 60)
 
 
 def value_at_risk_95(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,7 +451,9 @@ def kmeans_return_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.return_direction_classifier(_current(spark, data_dir), CLASSIFIER_TRAIN_BEFORE)
+    fact = _current_columns(spark, data_dir, "daily_return_pct", "close_price", "price_vs_ma30", "ma_7", "ma_30",
+                            "price_range", "volume", "avg_volume_30")
+    return learning.return_direction_classifier(fact, CLASSIFIER_TRAIN_BEFORE)
 
 
 # Streams: the landed bar files are the stream source; each run gets fresh
@@ -456,6 +477,11 @@ def stream_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_current_bars(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-current"))
 
 
+def current_bars_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed current bars with the month by which they are stored."""
+    return stream_current_bars(spark, data_dir).withColumn(MONTH, F.trunc("date", "month"))
+
+
 def stream_load_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_load_volume_hourly(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-hourly"))
 

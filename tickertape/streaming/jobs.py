@@ -18,7 +18,6 @@ them, while a long-running deployment passes its own trigger.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import finite, is_missing
 from tickertape.functions.times import start_of_hour
-from tickertape.operators.current import RAW_COLUMNS, current_bars
+from tickertape.operators.current import RAW_COLUMNS, merge_current_bars
 from tickertape.operators.staging import is_valid_bar, staged_bars
-from tickertape.plans.incremental import latest_version, path_exists
+from tickertape.sources.months import latest_version, path_exists, read_months, replace_months
 from tickertape.sources.tables import RAW_BARS
 
 
@@ -67,40 +66,20 @@ def _versioned_merge(table: str, merge: Callable[[DataFrame, DataFrame], DataFra
     return apply
 
 
-# The current-bar table of the stream is partitioned by the month of the bar.
-BAR_MONTH = "bar_month"
-
-
 def _month_merge(table: str):
     """Merge each micro-batch into only the months of the current-bar table it touches.
 
-    The touched months (a list bounded by the calendar) select the stored
-    partitions to read; the merged rows go to a staging folder first and then
-    replace exactly those partitions, since Parquet cannot be overwritten by a
-    plan that reads it. The merge is idempotent, so a batch replayed after a
-    stop, even one stopped half-way through the overwrite, ends with the same rows.
+    The touched months, a list bounded by the calendar, select the stored rows to read, and
+    their merged rows are committed at once. The merge is idempotent, so a batch replayed
+    after a stop at any point ends with the same rows.
     """
-    data = f"{table}/data"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"{table}/_merged/batch_id={batch_id}"
-        if path_exists(spark, f"{marker}/_SUCCESS"):
-            return
-        keyed = (batch.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-                 .select(*RAW_COLUMNS, F.trunc("date", "month").alias(BAR_MONTH)))
-        months = [r[0] for r in keyed.select(BAR_MONTH).distinct().collect()]
-        if months:
-            rows = keyed
-            if path_exists(spark, data):
-                stored = spark.read.parquet(data).where(F.col(BAR_MONTH).isin(months))
-                rows = stored.select(*RAW_COLUMNS, BAR_MONTH).unionByName(keyed)
-            merged = current_bars(rows).withColumn(BAR_MONTH, F.trunc("date", "month"))
-            staging = f"{table}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
-            merged.write.partitionBy(BAR_MONTH).parquet(staging)
-            (spark.read.parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BAR_MONTH).parquet(data))
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+        keyed = batch.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).select(*RAW_COLUMNS)
+        touched = {r[0].isoformat() for r in keyed.select(F.trunc("date", "month")).distinct().collect()}
+        if touched:
+            stored = read_months(spark, table, RAW_BARS, touched.__contains__)
+            replace_months(merge_current_bars(stored, keyed), table, "date", touched.__contains__)
     return apply
 
 
@@ -109,7 +88,7 @@ def stream_current_bars(spark: SparkSession, landing: str, table: str, checkpoin
     """Upsert every micro-batch into the current-bar table, newest delivery winning."""
     _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(_month_merge(table)))
-    return spark.read.parquet(f"{table}/data").drop(BAR_MONTH)
+    return read_months(spark, table, RAW_BARS)
 
 
 LATEST_COLUMNS = ["ticker", "date", "close", "volume", "loaded_at", "load_id"]
