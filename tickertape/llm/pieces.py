@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -31,9 +32,9 @@ class PieceCoder:
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(vocabulary.get_piece_size())
         self.byte_ids = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes = {i: b for b, i in enumerate(self.byte_ids)}
         self.pieces = {i: vocabulary.id_to_piece(i) for i in ids
                        if not (vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i))}
+        self.content = {i: p.encode() for i, p in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.automaton = ahocorasick.Automaton()
         for i, piece in self.pieces.items():
             self.automaton.add_word(piece, (len(piece), vocabulary.get_score(i), i))
@@ -47,7 +48,7 @@ class PieceCoder:
     def best_split(self, text: str) -> list[int]:
         best: list[float] = [0.0] + [float("-inf")] * len(text)
         back: list[tuple[int, int]] = [(0, -1)] * (len(text) + 1)
-        done = 0
+        done, all_pieces = 0, self.letters.issuperset(text)
 
         def pass_unknown(end: int) -> None:
             """Characters that are no piece of their own become bytes."""
@@ -58,7 +59,8 @@ class PieceCoder:
             done = max(done, end)
 
         for last, (size, score, piece) in self.automaton.iter(text):
-            pass_unknown(last)
+            if not all_pieces:
+                pass_unknown(last)
             score += best[last + 1 - size]
             if score > best[last + 1]:
                 best[last + 1], back[last + 1] = score, (size, piece)
@@ -87,10 +89,16 @@ class PieceCoder:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        data = b"".join(bytes([self.bytes[i]]) if i in self.bytes else self.pieces[i].encode() for i in ids)
+        data = b"".join(map(self.content.__getitem__, ids))
         return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
+@lru_cache(maxsize=1)
+def coder_of(model: bytes) -> PieceCoder:
+    """The coder of a model, built once in each Python worker and used by all its tasks."""
+    return PieceCoder(model)
+
+
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """doc_id, ids, decoded: the best-scoring pieces of every text, and the text they decode to.
 
@@ -100,13 +108,11 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     ignored.
     """
     kind = record(ids=T.ArrayType(T.IntegerType()), decoded=T.StringType())
-    coders: list[PieceCoder] = []
 
     def encode(texts: pd.Series) -> pd.DataFrame:
-        if not coders:
-            coders.append(PieceCoder(model))
-        ids = [None if t is None else np.array(coders[0].encode(t), np.int32) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [None if i is None else coders[0].decode(i.tolist()) for i in ids]}, columns=kind.names)
+        coder = coder_of(model)
+        ids = [None if t is None else np.array(coder.encode(t), np.int32) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [None if i is None else coder.decode(i.tolist()) for i in ids]}, columns=kind.names)
 
     return docs.select("doc_id", F.pandas_udf(encode, kind)("text").alias("e")).select("doc_id", "e.*")
 
