@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from tickertape.llm.tables import read_table, record
 SPACE = "▁"
 #: Different words whose pieces a task remembers.
 REMEMBERED = 100_000
+#: Texts encoded before their pieces leave the Python worker, which bounds its memory.
+ROWS = 200
 
 
 class PieceCoder:
@@ -107,14 +110,19 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     Repeated rows are encoded each. An empty table gives an empty result. Other columns are
     ignored.
     """
-    kind = record(ids=T.ArrayType(T.IntegerType()), decoded=T.StringType())
+    docs = docs.select("doc_id", "text")
 
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_of(model)
-        ids = [None if t is None else np.array(coder.encode(t), np.int32) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [None if i is None else coder.decode(i.tolist()) for i in ids]}, columns=kind.names)
-
-    return docs.select("doc_id", F.pandas_udf(encode, kind)("text").alias("e")).select("doc_id", "e.*")
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                ids = [None if t is None else np.array(coder.encode(t), np.int32) for t in part["text"].to_pylist()]
+                decoded = [None if i is None else coder.decode(i.tolist()) for i in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+
+    return docs.mapInArrow(encode, record(doc_id=docs.schema["doc_id"].dataType, ids=T.ArrayType(T.IntegerType()), decoded=T.StringType()))
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
