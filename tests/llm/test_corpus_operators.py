@@ -281,6 +281,20 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["x"]["errors"] == ["unknown tool", "circular"] and json.loads(found["a"]["message"])["arguments"] is None
 
 
+def test_copies_go_and_shared_passages_stay_once(spark):
+    import corpus_pipeline
+
+    rng = random.Random(13)
+    passage, body = prose(rng, 100), [prose(rng, 100) for _ in range(3)]
+    edited = [line.replace(" ", " EDITED ", 1) for line in body]
+    own = {0: prose(rng, 200), 4: prose(rng, 30)}
+    texts = {0: [own[0], passage], 1: [*body, passage], 2: [*edited, passage], 3: [*body, passage], 4: [own[4], passage]}
+    table = docs(spark, [(i, "\n".join(lines)) for i, lines in texts.items()])
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_dedup):
+        table = stage(spark, table, "")
+    assert {r["doc_id"]: r["text"] for r in table.collect()} == {0: f"{own[0]}\n{passage}", 1: "\n".join(body), 4: own[4]}
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
 

@@ -92,12 +92,9 @@ def repeated_chunks(docs: DataFrame, min_words: int = 25, long_line: int = 8, wi
     return repeats.withColumn("_total", F.sum("words").over(whole)).filter(F.col("_total") >= min_words).drop("passage", "_total")
 
 
-def without_repeats(docs: DataFrame, min_words: int = 25, leave_copies: float = 1.0, **cut) -> DataFrame:
+def without_repeats(docs: DataFrame, min_words: int = 25, **cut) -> DataFrame:
     """docs with repeated chunks cut from their texts, and the column removed_words added.
 
-    leave_copies  documents with more than this share of their words in repeated chunks are
-                  left whole: they are copies of a document, not carriers of a passage
-
     Removing every line leaves an empty text. A NULL text stays NULL. Repeated rows (equal
     doc_id and text) are one document: all of them keep or lose the same lines. Texts with
     equal doc_id but different content are different documents. A NULL doc_id comes last when
@@ -111,9 +108,8 @@ def without_repeats(docs: DataFrame, min_words: int = 25, leave_copies: float =
     dropped = F.flatten(F.transform("_cuts", lambda c: F.sequence(c["start"], c["start"] + c["lines"] - 1)))
     lines = F.split("text", "\n", -1)
     kept = F.filter(F.transform(lines, lambda line, i: F.when(~F.array_contains(F.col("_drop"), i), line)), lambda line: line.isNotNull())
-    share = F.col("_words") / F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+"))
     joined = docs.drop("removed_words").join(cuts, docs["doc_id"].eqNullSafe(cuts["_id"]) & (F.xxhash64(docs["text"]) == cuts["_hash"]), "left")
-    cut = F.col("_words").isNotNull() & (share <= leave_copies + 1e-9)
+    cut = F.col("_words").isNotNull()
     joined = joined.withColumn("_drop", dropped).withColumn("removed_words", F.when(cut, F.col("_words")).otherwise(F.lit(0)).cast("long"))
     return joined.withColumn("text", F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text"))).drop("_id", "_hash", "_words", "_cuts", "_drop")
 
