@@ -197,6 +197,12 @@ def test_licence_rules_follow_the_order_of_sentences(spark):
     assert found == {(1, "Apache-2.0", 3), (3, "MIT", 0)}
 
 
+def test_every_rule_finds_the_full_text_of_its_notice(spark):
+    texts = [(i, "Prose.\n" + "\n".join(licenses.SENTENCES[s] for s in rule)) for i, (_, rule) in enumerate(licenses.RULES)]
+    found = [(r["doc_id"], r["license"]) for r in licenses.license_notices(docs(spark, texts)).collect()]
+    assert sorted(found) == [(i, license_) for i, (license_, _) in enumerate(licenses.RULES)]
+
+
 def test_every_rule_has_a_sentence_with_a_hint():
     import re
     assert all(any(re.search(licenses.HINT, licenses.SENTENCES[s]) for s in rule) for _, rule in licenses.RULES)

@@ -65,16 +65,20 @@ RULES = [
 #: Every rule has a sentence with one of these, so that other texts are passed over.
 HINT = r"(?i)licen[sc]e|rights\s+reserved|permission|redistribut"
 #: A sentence ends with its mark before white space. Initials and "v. 2" are no concern here.
-SENTENCE_END = r"(?<=[.!?:]|LICENSE-2\.0)\s+"
+SENTENCE_END = r"(?:(?<=[.!?:])|(?<=LICENSE-2\.0))\s+"
 
 
 def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}0-9]+", " "))
 
 
-def plain(sentence: str) -> str:
-    """``normalised`` for the known sentences."""
-    return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
+def parts(sentence: str) -> list[str]:
+    """A known sentence as texts are split and normalised; a colon inside it makes two parts."""
+    return [re.sub(r"[\W_]+", " ", part.lower()).strip() for part in re.split(SENTENCE_END, sentence)]
+
+
+#: The parts of all known sentences; a part's identifier is its place, from 1.
+KNOWN = list(dict.fromkeys(part for sentence in SENTENCES.values() for part in parts(sentence)))
 
 
 def license_notices(docs: DataFrame, gap: int = 1) -> DataFrame:
@@ -85,8 +89,7 @@ def license_notices(docs: DataFrame, gap: int = 1) -> DataFrame:
     line is looked up. A match within a longer one is left out; ties are all listed. NULL and
     empty texts have no notices. Repeated rows are searched each. Other columns are ignored.
     """
-    names = list(SENTENCES)
-    known = F.array(*[F.lit(plain(s)) for s in SENTENCES.values()])
+    known = F.array(*map(F.lit, KNOWN))
     sentences = F.when(F.col("text").rlike(HINT), F.split("text", SENTENCE_END)).otherwise(F.array().cast("array<string>"))
 
     def number(sentence: Column) -> Column:
@@ -98,8 +101,8 @@ def license_notices(docs: DataFrame, gap: int = 1) -> DataFrame:
     ids, at = F.transform("found", lambda s: s["id"]), F.transform("found", lambda s: s["at"])
 
     def matched(license_: str, rule: list[str]) -> Column:
-        n = len(rule)
-        wanted = F.array(*[F.lit(names.index(r) + 1) for r in rule])
+        numbers = [KNOWN.index(part) + 1 for name in rule for part in parts(SENTENCES[name])]
+        n, wanted = len(numbers), F.array(*map(F.lit, numbers))
         starts = F.filter(F.sequence(F.lit(1), F.size("found")), lambda i: F.slice(ids, i, F.lit(n)) == wanted)
         spans = F.transform(starts, lambda i: F.struct(F.lit(license_).alias("license"), F.element_at(at, i).alias("first"), F.element_at(at, i + n - 1).alias("last")))
         return F.filter(spans, lambda s: s["last"] - s["first"] <= (n - 1) * (gap + 1))
