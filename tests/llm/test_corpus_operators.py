@@ -203,6 +203,19 @@ def test_every_rule_finds_the_full_text_of_its_notice(spark):
     assert sorted(found) == [(i, license_) for i, (license_, _) in enumerate(licenses.RULES)]
 
 
+def test_wrapped_notices_are_found_below_a_copyright_line(spark):
+    import textwrap
+
+    def header(name: str, n: int, mark: str) -> str:
+        lines = ["Some title", "", "Copyright 2020 Jo Doe", "", *textwrap.wrap(" ".join(licenses.SENTENCES[f"{name}-{i}"] for i in range(1, n + 1)), 60)]
+        return "\n".join(mark + line for line in lines)
+
+    texts = [(1, header("apache", 4, "# ")), (2, header("mit", 2, "")), (3, header("gpl", 3, " * ")), (4, header("apache", 1, "")),
+             (5, "This is not\na work that is licensed under the MIT License.")]
+    found = {(r["doc_id"], r["license"]) for r in licenses.license_notices(docs(spark, texts)).collect()}
+    assert found == {(1, "Apache-2.0"), (2, "MIT"), (3, "GPL-3.0-or-later"), (4, "Apache-2.0")}
+
+
 def test_every_rule_has_a_sentence_with_a_hint():
     import re
     assert all(any(re.search(licenses.HINT, licenses.SENTENCES[s]) for s in rule) for _, rule in licenses.RULES)

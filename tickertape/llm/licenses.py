@@ -69,7 +69,9 @@ SENTENCE_END = r"(?:(?<=[.!?:])|(?<=LICENSE-2\.0))\s+"
 
 
 def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}0-9]+", " "))
+    """Lower-case words, each after one character: a line feed where it starts a line, else a space."""
+    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}0-9\n]+", " ")
+    return F.concat(F.lit("\n"), F.btrim(F.regexp_replace(words, r" ?\n[ \n]*", "\n"), F.lit(" \n")))
 
 
 def parts(sentence: str) -> list[str]:
@@ -85,18 +87,20 @@ def license_notices(docs: DataFrame, gap: int = 1) -> DataFrame:
     """One row per notice found: doc_id, license, first_sentence, last_sentence.
 
     gap is the number of other sentences allowed between two sentences of a notice. Sentence
-    numbers start from 0. A sentence may follow lines that don't end with a mark; then its last
-    line is looked up. A match within a longer one is left out; ties are all listed. NULL and
-    empty texts have no notices. Repeated rows are searched each. Other columns are ignored.
+    numbers start from 0. A sentence may follow lines that don't end with a mark, such as a title
+    or a copyright line, and may be wrapped itself; it has to start a line then. A match within a
+    longer one is left out; ties are all listed. NULL and empty texts have no notices. Repeated
+    rows are searched each. Other columns are ignored.
     """
-    known = F.array(*map(F.lit, KNOWN))
     sentences = F.when(F.col("text").rlike(HINT), F.split("text", SENTENCE_END)).otherwise(F.array().cast("array<string>"))
 
-    def number(sentence: Column) -> Column:
-        whole = F.array_position(known, normalised(sentence))
-        return F.when(whole > 0, whole).otherwise(F.array_position(known, normalised(F.substring_index(F.rtrim(sentence), "\n", -1)))).cast("int")
+    def number(words: Column, plain: Column) -> Column:
+        """The longest known part that the words end with and that starts a line; plain has spaces only."""
+        ends = lambda part: plain.endswith(part) & (F.substring(words, -len(part) - 1, 1) == "\n")
+        return F.coalesce(*[F.when(ends(part), KNOWN.index(part) + 1) for part in sorted(KNOWN, key=len, reverse=True)])
 
-    found = docs.select("doc_id", F.transform(sentences, lambda s, i: F.struct(i.alias("at"), number(s).alias("id"))).alias("all"))
+    words = F.transform(F.transform(sentences, normalised), lambda w: F.struct(w.alias("words"), F.translate(w, "\n", " ").alias("plain")))
+    found = docs.select("doc_id", F.transform(words, lambda s, i: F.struct(i.alias("at"), number(s["words"], s["plain"]).alias("id"))).alias("all"))
     found = found.select("doc_id", F.filter("all", lambda s: s["id"] > 0).alias("found")).filter(F.size("found") > 0)
     ids, at = F.transform("found", lambda s: s["id"]), F.transform("found", lambda s: s["at"])
 
