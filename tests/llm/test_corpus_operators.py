@@ -189,6 +189,16 @@ def test_clashing_surrogates_get_another_attempt(spark):
     assert len(set(given)) == len(names) and not set(given) & set(names)
 
 
+def test_short_entities_never_run_out_of_surrogates(spark):
+    """More one-letter addresses than letters and domains, and every name of two plain letters."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}@company{i}.example" for i in range(5) for a in letters]
+    names = [a.upper() + b for a in letters for b in letters]
+    table = docs(spark, enumerate([*mails, *(f"Mr. {n}" for n in names)]))
+    new = {r["text"].removeprefix("Mr. ") for r in surrogates.replace_personal_data(table, "key").collect()}
+    assert len(new) == len(mails) + len(names) and not new & {*mails, *names}
+
+
 def test_licence_rules_follow_the_order_of_sentences(spark):
     s = licenses.SENTENCES
     full = " ".join(s[f"apache-{i}"] for i in range(1, 5)).replace(" of ", "\n of ", 1)

@@ -64,7 +64,11 @@ def seeded(entity: Column, attempt: Column, key: str) -> Column:
 
 
 def surrogate(seeded_entity: Column) -> Column:
-    """The replacement of an entity; a further attempt gives another one."""
+    """The replacement of an entity; a further attempt gives another one.
+
+    Short entities have few surrogates of their length, which may all be taken. So further attempts
+    put an e-mail address under a subdomain that grows, and every fourth one makes a name or number longer.
+    """
     entity, kind, base, attempt, stream = (seeded_entity[c] for c in ("entity", "kind", "base", "attempt", "stream"))
     byte = lambda i: F.conv(F.substring(stream, 2 * F.pmod(i, F.lit(64)) + 1, F.lit(2)), 16, 10).cast("int")
     letter = lambda first, n, i: F.chr(F.lit(ord(first)) + byte(i) % n)
@@ -90,11 +94,13 @@ def surrogate(seeded_entity: Column) -> Column:
     domain = F.element_at(F.array(*map(F.lit, ["example.com", "example.net", "example.org"])), byte(F.lit(63)) % 3 + 1)
     octets = F.concat_ws(".", (byte(F.lit(0)) % 223 + 1).cast("string"), *[byte(F.lit(i)).cast("string") for i in (1, 2, 3)])
     country = F.regexp_extract(entity, r"^(\+[0-9]{1,3}[ .(-]+)", 1)
-    email = F.concat(filled(F.substring_index(entity, "@", 1)), F.lit("@"), domain)
+    subdomain = F.when(attempt > 0, F.concat(F.substring(stream, F.lit(65), 4 * attempt), F.lit("."))).otherwise("")
+    email = F.concat(filled(F.substring_index(entity, "@", 1)), F.lit("@"), subdomain, domain)
+    longer = F.concat(entity, F.repeat(F.substring(entity, -1, 1), F.floor(attempt / 4).cast("int")))
     return (F.when(kind == "email", F.when(F.upper(entity) == entity, F.upper(email)).otherwise(email))
             .when(kind == "ip", octets).when(kind == "secret", filled(entity, letters=6))
-            .when(kind == "number", F.concat(country, filled(F.substring(entity, F.length(country) + 1, F.length(entity)))))
-            .otherwise(F.coalesce(given, filled(entity))))
+            .when(kind == "number", F.concat(country, filled(F.substring(longer, F.length(country) + 1, F.length(longer)))))
+            .otherwise(F.coalesce(given, filled(longer))))
 
 
 def repeated_attempts(entities: DataFrame, key: str) -> DataFrame:
