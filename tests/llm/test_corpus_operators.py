@@ -189,6 +189,19 @@ def test_clashing_surrogates_get_another_attempt(spark):
     assert len(set(given)) == len(names) and not set(given) & set(names)
 
 
+def test_account_numbers_of_any_length_are_replaced_whole(spark):
+    """German, British, French, Norwegian and Belgian lengths; the numbers are published examples, not accounts."""
+    numbers = ["DE89370400440532013000", "GB82WEST12345698765432", "FR1420041010050500013M02606", "NO9386011117947", "BE68539007547034"]
+    spaced = [" ".join(n[i:i + 4] for i in range(0, len(n), 4)) for n in numbers]
+    table = docs(spark, enumerate(f"Pay {n} 12 euros" if n.startswith("BE") else f"Pay {n}, please" for n in numbers + spaced))
+    new = {r["doc_id"]: (r["text"], r["n_replaced"]) for r in surrogates.replace_personal_data(table, "key").collect()}
+    for i, number in enumerate(numbers):
+        end = " 12 euros" if number.startswith("BE") else ", please"
+        (plain, n), (wide, m) = new[i], new[i + len(numbers)]
+        assert n == m == 1 and plain.endswith(end) and plain == wide.removesuffix(end).replace(" ", "").replace("Pay", "Pay ") + end
+        assert number[4:] not in plain and len(plain) == len(f"Pay {number}{end}")
+
+
 def test_short_entities_never_run_out_of_surrogates(spark):
     """More one-letter addresses than letters and domains, and every name of two plain letters."""
     letters = "abcdefghijklmnopqrstuvwxyz"

@@ -16,13 +16,18 @@ OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Forms of address that announce a name, in several languages.
 TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.?"
 NAME = r"\p{Lu}\p{Ll}{1,20}"
+#: Countries whose account numbers (IBAN) are whole groups of four. What follows them is no part of the number.
+WHOLE_GROUPS = "AD|AL|AT|AZ|BA|BE|BY|CY|CZ|DO|EE|ES|GT|HU|KZ|LB|LC|LT|LU|MD|NI|PK|PL|RO|SA|SE|SK|TN|VG|XK"
+GROUP = "(?: ?[A-Z0-9]{4})"
+IBAN = (rf"(?:(?:{WHOLE_GROUPS})[0-9]{{2}}{GROUP}{{3,7}}|NO[0-9]{{2}}{GROUP}{{2}} ?[0-9]{{3}}"
+        rf"|[A-Z]{{2}}[0-9]{{2}}{GROUP}{{3,7}}(?: ?[A-Z0-9]{{1,3}})?)")
 PATTERNS = {
     "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+",
     "secret": r"\b[0-9a-fA-F]{32,}\b|\b(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,}\b",
     "ip": rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[0-9])",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3}[ .-]?[0-9]{3,4}\b|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}\b"
              r"|\b[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}\b",
-    "number": r"\b[0-9]{4}(?:[ -]?[0-9]{4}){3}\b|\b[0-9]{9,19}\b|\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b|\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}\b",
+    "number": r"\b[0-9]{4}(?:[ -]?[0-9]{4}){3}\b|\b[0-9]{9,19}\b|\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b" rf"|\b{IBAN}\b",
     "name": rf"\b{NAME}\b(?:(?<=\b{TITLES} {NAME})|(?<=\b{TITLES} {NAME} {NAME}))",
 }
 FOUND = f"({'|'.join(PATTERNS.values())})"
