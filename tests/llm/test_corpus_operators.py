@@ -246,10 +246,10 @@ def test_every_rule_has_a_sentence_with_a_hint():
 
 def test_packed_pieces_hold_every_id_once(spark):
     rng = random.Random(8)
-    texts = [(i, ". ".join(prose(rng, 9) for _ in range(rng.randrange(60)))) for i in range(40)] + [(98, "a <|endoftext|> b"), (99, None)]
-    rows = packing.pack_documents(docs(spark, texts).coalesce(1), read(tokens("byte_bpe_50k.tiktoken"))).toPandas()
+    texts = [(i, ". ".join(prose(rng, 9) for _ in range(rng.randrange(60)))) for i in range(40)] + [(97, "<|endoftext|><|endoftext|>\n\n <|endoftext|"), (98, "a  <|endoftext|> b"), (99, None)]
+    special = packing.special_tokens(read(tokens("byte_bpe_50k.json")))
+    rows = packing.pack_documents(docs(spark, texts).coalesce(1), read(tokens("byte_bpe_50k.tiktoken")), special=special).toPandas()
     tokenizer = Tokenizer.from_file(tokens("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text in texts:
         mine = rows[rows.doc_id == doc_id].sort_values("start")
         ids = np.frombuffer(b"".join(mine.ids), "<u4").tolist()

@@ -9,6 +9,7 @@ sliding range of earlier cuts, which a monotone queue yields in constant time.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections import deque
@@ -37,10 +38,15 @@ PIECE = record(doc_id=T.LongType(), start=T.LongType(), length=T.LongType(), ids
                sequence_id=T.LongType(), offset=T.LongType())
 
 
-def read_ranks(content: bytes) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from its rank file: lines of a token in base64 and its id."""
+def special_tokens(content: bytes) -> dict[str, int]:
+    """The names and ids of the tokens that a tokenizer's JSON file adds to its vocabulary."""
+    return {token["content"]: token["id"] for token in json.loads(content)["added_tokens"]}
+
+
+def read_ranks(content: bytes, special: dict[str, int]) -> tiktoken.Encoding:
+    """A byte-level BPE tokenizer from its rank file, lines of a token in base64 and its id, and its special tokens."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
@@ -52,7 +58,7 @@ def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
             break
         parts.append(text[start:cut.start()])
         start = cut.start()
-    return np.concatenate([np.asarray(tokenizer.encode_ordinary(p), np.uint32) for p in [*parts, text[start:]]])
+    return np.concatenate([np.asarray(tokenizer.encode(p, allowed_special="all"), np.uint32) for p in [*parts, text[start:]]])
 
 
 def choose_cuts(places: list[int], costs: list[float], length: int) -> list[int]:
@@ -127,20 +133,21 @@ class Stream:
         return pieces
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, length: int = LENGTH) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, length: int = LENGTH, special: dict[str, int] | None = None) -> DataFrame:
     """The pieces of documents that fill sequences of at most length tokens.
 
-    ranks is the content of a byte-level BPE rank file. Every document's ids end with id 0. A
+    ranks is the content of a byte-level BPE rank file, and special has the ids of special tokens,
+    which their names in a text get. Every document's ids end with id 0. A
     piece has its document (doc_id, start, length, doc_tokens), its ids as little-endian
     32-bit integers, and its place (sequence_id, offset). Each id lies in one piece.
 
     Documents keep the order of their partition, and each partition is packed by itself, so
     nothing is shuffled and a lost task repeats the same work. A NULL text is an empty one:
-    its only id is 0. A special token's name in a text is ordinary text. Repeated rows are packed each. An empty table gives no pieces. Other
-    columns are ignored.
+    its only id is 0. Repeated rows are packed each. An empty table gives no pieces. Other columns
+    are ignored.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = read_ranks(ranks)
+        tokenizer = read_ranks(ranks, special or {})
         ends = np.array([bool(re.search(rb"[.!?\n]\s*$", tokenizer.decode_single_token_bytes(i))) for i in range(tokenizer.n_vocab)])
         context = TaskContext.get()
         stream = Stream(ends, length, context.partitionId() if context else 0)
@@ -163,8 +170,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of 1024-token sequences with ids_crc32 in place of the ids.
 
-    tokenizer_dir holds byte_bpe_50k.tiktoken and defaults to the folder TOKENIZER_DIR names.
+    tokenizer_dir holds byte_bpe_50k.tiktoken and byte_bpe_50k.json, which has the special tokens. It
+    defaults to the folder TOKENIZER_DIR names.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        pieces = pack_documents(docs, file.read())
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", "rb") as tokenizer:
+        pieces = pack_documents(docs, ranks.read(), special=special_tokens(tokenizer.read()))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
