@@ -301,6 +301,13 @@ def test_piece_splits_have_the_best_score_and_decode(spark):
         assert coder.decode(coder.encode(text)) == text
 
 
+def test_toxic_words_inside_unspaced_clauses_are_found():
+    lexicon = {"笨蛋": 9.0, "คนโง": 9.0, "idiot": 9.0}
+    for text, place in (("我今天觉得你是一个笨蛋而已", 9), ("วันนี้เขาเป็นคนโง่มาก", 13), ("You 是 an idiot", 3)):
+        assert [(s, e) for s, e, _ in toxicity.passages(text, lexicon, 1.0)] == [(place, place)]
+    assert toxicity.words_of("Ein Café, 3 naïve_x") == ["ein", "café", "naïve", "x"]
+
+
 def test_toxicity_on_held_out_labels(spark):
     rows = toxicity.document_toxicity(spark, data_dir("sf0.1")).toPandas()
     labels = read_table(spark, data_dir("sf0.1"), "labels").toPandas()

@@ -1,8 +1,9 @@
 """Toxic passages by maximum-scoring segments of word log-odds, and a calibrated document score.
 
-Words are compared by their stems. Labelled documents give each stem its log-odds of standing
-in toxic text, shrunk by a Dirichlet prior. A linear scan over a text then finds every segment
-whose scores add up to more than chance allows, by the extreme-value law of such maxima.
+Words are compared by their stems; scripts without spaces are read in overlapping groups of letters.
+Labelled documents give each stem its log-odds of standing in toxic text, shrunk by a Dirichlet
+prior. A linear scan over a text then finds every segment whose scores add up to more than chance
+allows, by the extreme-value law of such maxima.
 """
 
 from __future__ import annotations
@@ -24,11 +25,25 @@ from tickertape.llm.tables import read_table, record
 STEMS = (8, 5)
 #: What every word without a score costs a segment, so that chance words don't join up.
 DRIFT = 0.1
+#: Letters and marks of scripts that put no spaces between words: Chinese and Japanese, whose words
+#: are mostly of two letters, and Thai, Lao, Burmese and Khmer, whose words are longer.
+SHORT_WORDS = "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+LONG_WORDS = "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+UNSPACED = re.compile(f"[{SHORT_WORDS}{LONG_WORDS}]")
+RUN = re.compile(rf"([{SHORT_WORDS}]+)|([{LONG_WORDS}]+)|[^\W\d_{SHORT_WORDS}{LONG_WORDS}]+")
 PASSAGE = record(start=T.IntegerType(), end=T.IntegerType(), evidence=T.DoubleType())
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\W\d_]+", (text or "").lower())
+    """Runs of letters; in scripts without spaces, every two or four neighbouring letters of a run."""
+    text = (text or "").lower()
+    if text.isascii() or not UNSPACED.search(text):
+        return re.findall(r"[^\W\d_]+", text)
+    words = []
+    for run in RUN.finditer(text):
+        n = {1: 2, 2: 4}.get(run.lastindex, len(run[0]))
+        words += [run[0][i:i + n] for i in range(max(len(run[0]) - n, 0) + 1)]
+    return words
 
 
 def stems(text: str | None) -> set[str]:
