@@ -223,7 +223,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     copies = kinds.filter("n > 1").select("lead", "whole", F.lit(0).alias("first"), (F.col("at.starts") - 1).alias("last"))
     repeated = in_order.unionByName(counted).unionByName(copies)
-    repeated = repeated.groupBy("lead", "whole").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    # Stored, so that Spark can split the join at a kind with very many copies.
+    repeated = stored(repeated.groupBy("lead", "whole").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "repeated")
     spans = found.select("id", "text_hash", "start", "lead", "whole").join(repeated, ["lead", "whole"]).select(
         "id", "text_hash", F.explode("runs").alias("run"), "start")
     spans = spans.select("id", "text_hash", F.struct((F.col("start") + F.col("run.first")).alias("start"), (F.col("start") + F.col("run.last") + length).alias("stop")).alias("span"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -11,6 +13,10 @@ from tickertape.session import run_dir, table_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: The folders that this process has stored tables in, oldest first.
+_made: list[str] = []
+
+
 def record(**columns: T.DataType) -> T.StructType:
     """A schema from names and types, for functions that executors import without a session."""
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
@@ -26,10 +32,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
     path = run_dir(df.sparkSession, name)
+    _made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The rows of make(), stored. The tables that make() stored on the way are deleted.
+
+    They are needed only until the result is complete, and would fill the disk of a long job.
+    """
+    before = len(_made)
+    result = stored(make(), name)
+    spark, on_the_way = result.sparkSession, _made[before:-1]
+    del _made[before:]
+    for path in on_the_way:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of docs whose doc_id is among ids; a NULL id matches a NULL id."""
     ids = ids.select(ids["doc_id"].alias("_kept_id"))
