@@ -12,13 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertape.operators import audits, current, dashboard, learning, quality, returns, technicals
+from tickertape.operators import (audits, catalog, comovement, current, dashboard, history, learning, portfolios, quality, repairs,
+                                  returns, technicals)
 from tickertape.operators.marts import ticker_dimension as dimension_of
+from tickertape.operators.metrics import METRIC_COLUMNS
 from tickertape.operators.metrics import bar_metrics as metrics_of
 from tickertape.operators.staging import quarantine_invalid_bars as quarantine_of
 from tickertape.operators.staging import staged_bars as staged_of
 from tickertape.operators.series import SEQ
-from tickertape.plans import pipeline
+from tickertape.plans import pipeline, refreshes
 from tickertape.session import run_dir, table_path
 from tickertape.sources.months import MONTH
 from tickertape.sources.tables import publish_table, read_input, reload_raw_bars
@@ -29,6 +31,7 @@ FRESHNESS_AS_OF = dt.datetime(2027, 1, 9, 6, 0, 0)
 HISTORY_AS_OF = dt.datetime(2027, 1, 5, 0, 0, 0)
 STALE_AS_OF_DATE = dt.date(2026, 12, 31)
 STALE_SESSIONS = 5
+LAST_REFRESH = dt.datetime(2027, 1, 5, 0, 0, 0)
 INCREMENTAL_CUTOFF = dt.date(2026, 7, 1)
 # Bars before this date train the direction classifier; later bars are held out.
 CLASSIFIER_TRAIN_BEFORE = dt.date(2025, 1, 1)
@@ -79,6 +82,23 @@ counted AS (
 SELECT * FROM counted WHERE sessions_missed >= {STALE_SESSIONS}
 """
 
+_CURRENT_BARS_BEFORE_SQL = pipeline.sql_text("current_bars").replace(
+    "FROM bar_feed", f"FROM (SELECT * FROM bar_feed WHERE loaded_at <= TIMESTAMP '{LAST_REFRESH}') AS bar_feed")
+
+FACT_CHANGE_FEED_SQL = (
+    f"WITH fact_after AS ({pipeline.over_current_fact('SELECT * FROM current_fact')}),\n"
+    f"fact_before AS ({pipeline.fact_over(_CURRENT_BARS_BEFORE_SQL)})\n{history.FACT_CHANGES_SQL}")
+
+APPLY_NEW_LOADS_SQL = (
+    f"WITH current_bars AS ({pipeline.sql_text('current_bars')}),\ncurrent_bars_before AS ({_CURRENT_BARS_BEFORE_SQL}),\n"
+    f"fact AS ({pipeline.over_current_fact('SELECT * FROM current_fact')}),\n"
+    f"current_dimension AS (SELECT * FROM ({pipeline.sql_text('ticker_dimension')}) AS d)\n"
+    f"SELECT * FROM ({refreshes.APPLY_LOADS_SQL.format(since=LAST_REFRESH)}) AS report")
+
+PUBLISH_CHECKED_MARTS_SQL = pipeline.fact_over(
+    pipeline.sql_text("current_bars").replace("FROM bar_feed", f"FROM ({repairs.CHECKED_BARS_SQL}) AS checked"))
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bar_feed")
 
@@ -185,6 +205,47 @@ def duplicate_bars_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.duplicate_bars_report(_raw(spark, data_dir))
 
 
+def repair_ticker_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw bars with badly written symbols restored to the symbol master's spelling."""
+    return repairs.repair_ticker_symbols(_raw(spark, data_dir), _reference(spark, data_dir))
+
+
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar with the time span in which it was current."""
+    return history.bar_version_history(_raw(spark, data_dir))
+
+
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loads since the last refresh changed in the current fact, row by row.
+
+    Only tickers with such loads can differ, so only their series are built.
+    """
+    raw = _raw(spark, data_dir)
+    touched = raw.join(history.late_tickers(raw, LAST_REFRESH), "ticker", "left_semi")
+    return history.fact_changes(pipeline.current_fact(history.known_bars(touched, LAST_REFRESH)), pipeline.current_fact(touched))
+
+
+def apply_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the tables of the last refresh up to date with the loads since, and report each ticker's changes."""
+    raw, reference = _raw(spark, data_dir), _reference(spark, data_dir)
+    store = run_dir(spark, "current-store")
+    refreshes.apply_loads(history.known_bars(raw, LAST_REFRESH), reference, store)
+    return refreshes.apply_loads(history.new_bars(raw, LAST_REFRESH), reference, store)
+
+
+def publish_checked_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and repair bars, quarantine what fails, publish fact and dimension from the rest."""
+    return refreshes.publish_checked(_raw(spark, data_dir), _reference(spark, data_dir), run_dir(spark, "checked-marts"))[0]
+
+
+def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts, then answer every dashboard request from them."""
+    root, raw = run_dir(spark, "dashboard"), _raw(spark, data_dir)
+    fact = publish_table(pipeline.build_fact_with_position(raw), table_path(root, "fct_stock_prices"))
+    publish_table(dimension_of(fact, _reference(spark, data_dir)), table_path(root, "dim_tickers"))
+    return refreshes.serve_panels(root, _requests(spark, data_dir), table_path(root, "panels"))
+
+
 def current_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.current_fact(_raw(spark, data_dir))
 
@@ -418,6 +479,39 @@ def annual_excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.annual_excess_returns(returns.annual_returns(fact), fact)
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of holding only stocks above their 30-row mean, against holding all."""
+    return portfolios.momentum_backtest(_current(spark, data_dir))
+
+
+def request_portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each dashboard request's tickers did together over its range, against the benchmark index."""
+    return portfolios.request_portfolio_performance(_current_columns(spark, data_dir, "daily_return_pct"), _requests(spark, data_dir))
+
+
+def similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stocks whose daily returns move most closely with each stock's."""
+    return comovement.similar_tickers(_current_columns(spark, data_dir, "daily_return_pct"))
+
+
+def sector_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean correlation of daily returns within and across sectors per year."""
+    return comovement.sector_correlation_matrix(_current_columns(spark, data_dir, "daily_return_pct"), _reference(spark, data_dir))
+
+
+def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five common factors behind the stocks' daily returns, and each stock's loadings."""
+    return comovement.market_factors(_current_columns(spark, data_dir, "daily_return_pct"))
+
+
+def data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, rows, NULLs, distinct values and range of every column in the five relations."""
+    raw, reference = _raw(spark, data_dir), _reference(spark, data_dir)
+    fact, dimension = _stored_marts(spark, raw, reference, run_dir(spark, "catalog"))
+    return catalog.data_catalog({"raw": raw, "staged": staged_of(raw), "metrics": fact.select(*METRIC_COLUMNS),
+                                 "fact": fact, "dimension": dimension})
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.max_drawdown(_current(spark, data_dir))
 

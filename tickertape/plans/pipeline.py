@@ -75,6 +75,11 @@ def over_current_fact(query: str) -> str:
             f"SELECT * FROM ({query}) AS answer")
 
 
+def fact_over(bars: str) -> str:
+    """The price fact's SQL over the bars that the given query returns."""
+    return sql_text("price_fact").replace("FROM bar_feed", f"FROM ({bars}) AS bars")
+
+
 def over_price_fact(query: str) -> str:
     """Reference SQL of ``query`` over a relation named fact: the price fact's SQL over bar_feed."""
     return f"WITH fact AS ({sql_text('price_fact')})\nSELECT * FROM ({query}) AS answer"
