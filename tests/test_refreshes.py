@@ -97,3 +97,17 @@ def test_quarantine_names_every_broken_rule_and_loses_no_row(spark):
         [(None, "AB", 1.0, None, float("nan"), float("inf"), 0, None, 1)], raw.schema).withColumn("symbol_status", F.lit("unknown"))
     assert made_up.select(repairs.broken_rules().alias("r")).first().r == [
         "date_missing", "high_missing", "loaded_at_missing", "low_not_finite", "close_not_finite", "volume_not_positive", "ticker_unlisted"]
+
+
+@pytest.mark.parametrize("cutoff", [dt.date(2019, 1, 1), dt.date(2020, 3, 2), dt.date(2024, 5, 17), dt.date(2026, 12, 30)])
+def test_rows_after_a_date_equal_those_of_a_full_rebuild(spark, cutoff):
+    raw = jobs._raw(spark, data_dir("odd"))
+    full = duck(data_dir("odd"), f"SELECT * FROM ({pipeline.sql_text('price_fact')}) AS fact WHERE price_date > DATE '{cutoff}'")
+    assert_same_rows(pipeline.fact_after(raw, cutoff), full)
+
+
+def test_a_refresh_reads_only_the_end_of_each_series(spark):
+    staged = pipeline.staged_bars(jobs._raw(spark, data_dir("sf0.001")))
+    needed = pipeline.bars_needed_after(staged, jobs.INCREMENTAL_CUTOFF)
+    later = staged.where(F.col("price_date") > F.lit(jobs.INCREMENTAL_CUTOFF)).count()
+    assert later < needed.count() <= later + 91 * staged.select("ticker").distinct().count() < staged.count()

@@ -5,15 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.operators.current import current_bars
 from tickertape.operators.marts import price_fact, ticker_dimension
-from tickertape.operators.metrics import SERIES_ORDER, bar_metrics, bar_metrics_by_ticker
+from tickertape.operators.metrics import MEAN_ROWS, SERIES_ORDER, VOLUME_ROWS, bar_metrics, bar_metrics_by_ticker
 from tickertape.operators.quality import declared_suite, run_checks, with_status
 from tickertape.operators.series import SEQ
-from tickertape.operators.staging import STAGED_BARS_SQL, staged_bars
+from tickertape.operators.staging import STAGED_BARS_SQL, STAGED_COLUMNS, staged_bars
 
 
 def series_last_key() -> Column:
@@ -50,9 +50,27 @@ def quality_report(raw: DataFrame, fact: DataFrame, dimension: DataFrame, refere
     return with_status(run_checks(relations, declared_suite(reference.select("ticker"))))
 
 
+def bars_needed_after(staged: DataFrame, cutoff: dt.date) -> DataFrame:
+    """The staged bars from which all metrics after ``cutoff`` follow, not the whole history.
+
+    These are the later bars, the longest trailing window's worth of bars before them, and each
+    series' first bar, on which cumulative returns build. Spark keeps the last bars of each ticker
+    while it reads, before it shuffles anything.
+    """
+    later = staged.where(F.col("price_date") > F.lit(cutoff))
+    earlier = staged.where(F.col("price_date") <= F.lit(cutoff))
+    window = max(*MEAN_ROWS, VOLUME_ROWS)
+    newest_first = Window.partitionBy("ticker").orderBy(*[F.col(c).desc_nulls_first() for c in SERIES_ORDER])
+    last = earlier.withColumn("_back", F.row_number().over(newest_first)).where(F.col("_back") <= window).drop("_back")
+    bar = F.struct(*STAGED_COLUMNS)
+    first = earlier.groupBy("ticker").agg(F.count(F.lit(1)).alias("_bars"), F.min_by(bar, series_last_key()).alias("_bar"))
+    return later.unionByName(last).unionByName(first.where(F.col("_bars") > window).select("_bar.*"))
+
+
 def fact_after(raw: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Fact rows dated after ``cutoff``; windows still reach back over the whole history."""
-    return build_fact(raw).where(F.col("price_date") > F.lit(cutoff))
+    """Fact rows dated after ``cutoff``, equal to those of a full rebuild."""
+    needed = bars_needed_after(staged_bars(raw), cutoff)
+    return price_fact(bar_metrics(needed)).where(F.col("price_date") > F.lit(cutoff))
 
 
 _SQL_DIR = Path(__file__).resolve().parent.parent / "operators"
