@@ -1,8 +1,7 @@
 """Stored tables brought up to date: a fact refreshed after a cutoff and a merged current-bar table.
 
-Neither table is overwritten in place. The fact is kept by month, and a refresh commits the
-months after the cutoff at once. The current-bar table is kept as numbered versions; a merge
-writes the next version from the latest one and readers take the highest.
+Neither table is overwritten in place. Both are kept by month: a refresh of the fact commits the
+months after the cutoff at once, and a merge of bars those that the batch touches.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickertape.operators.current import RAW_COLUMNS, merge_current_bars
 from tickertape.plans import pipeline
-from tickertape.sources.months import latest_version, read_months, replace_months, stored_months
+from tickertape.sources.months import read_months, replace_months, stored_months
+from tickertape.sources.tables import RAW_BARS
 
 
 def replace_after(spark: SparkSession, raw: DataFrame, target: str, cutoff: dt.date) -> DataFrame:
@@ -34,10 +34,15 @@ def replace_after(spark: SparkSession, raw: DataFrame, target: str, cutoff: dt.d
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
-    """Upsert a batch of deliveries into the current-bar table and return the new version."""
-    latest = latest_version(spark, table)
-    current = spark.read.parquet(latest).select(*RAW_COLUMNS) if latest else batch.limit(0)
-    number = int(latest.rsplit("/v", 1)[1]) + 1 if latest else 1
-    target = f"{table}/v{number:08d}"
-    merge_current_bars(current, batch).write.parquet(target)
-    return spark.read.parquet(target)
+    """Upsert a batch of deliveries into the current-bar table and return the whole table.
+
+    Only the months that the batch touches are read and written, and they are committed at once.
+    Their list is bounded by the calendar. Merging is idempotent, so a batch applied again after a
+    stop at any point ends with the same rows.
+    """
+    keyed = batch.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).select(*RAW_COLUMNS)
+    touched = {r[0].isoformat() for r in keyed.select(F.trunc("date", "month")).distinct().collect()}
+    if touched:
+        stored = read_months(spark, table, RAW_BARS, touched.__contains__)
+        replace_months(merge_current_bars(stored, keyed), table, "date", touched.__contains__)
+    return read_months(spark, table, RAW_BARS)

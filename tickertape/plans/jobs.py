@@ -1,8 +1,9 @@
 """One job per published query: ``job(spark, data_dir)`` returns its DataFrame.
 
 ``data_dir`` holds the landed input tables as ``<name>.parquet``. Jobs that
-publish a table write it to a fresh folder inside the session's shared
-checkpoint folder and return the stored rows.
+publish a table return its stored rows. They publish into the folder that the session
+setting ``spark.tickertape.tables`` names, where ``sources.releases.read_published`` finds the
+newest tables, or else into a fresh folder inside the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from tickertape.operators.staging import quarantine_invalid_bars as quarantine_o
 from tickertape.operators.staging import staged_bars as staged_of
 from tickertape.operators.series import SEQ
 from tickertape.plans import pipeline, refreshes
-from tickertape.session import run_dir, table_path
+from tickertape.session import published_dir, run_dir, table_path
 from tickertape.sources.months import MONTH
-from tickertape.sources.tables import publish_table, read_input, reload_raw_bars
+from tickertape.sources.releases import Release, publish
+from tickertape.sources.tables import landed_bars, read_input
 from tickertape.streaming import jobs as streams
 
 # Reporting times used by the published freshness, history and staleness queries.
@@ -116,8 +118,9 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = table_path(run_dir(spark, "raw"), "stock_prices")
-    return reload_raw_bars(spark, table_path(data_dir, "bar_feed.parquet"), target)
+    """Truncate and reload: the raw table becomes exactly the landed rows."""
+    landed = landed_bars(spark, table_path(data_dir, "bar_feed.parquet"))
+    return publish(landed, published_dir(spark, "raw"), "stock_prices")
 
 
 def staged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,54 +132,52 @@ def bar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = table_path(run_dir(spark, "marts"), "fct_stock_prices")
-    return publish_table(pipeline.build_fact(_raw(spark, data_dir)), target)
+    return publish(pipeline.build_fact(_raw(spark, data_dir)), published_dir(spark, "marts"), "fct_stock_prices")
 
 
 def ticker_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = table_path(run_dir(spark, "marts"), "dim_tickers")
     dim = pipeline.build_dimension(_raw(spark, data_dir), _reference(spark, data_dir))
-    return publish_table(dim, target)
+    return publish(dim, published_dir(spark, "marts"), "dim_tickers")
 
 
-def _stored_marts(spark: SparkSession, raw: DataFrame, reference: DataFrame, root: str):
+def _write_marts(release: Release, raw: DataFrame, reference: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write the fact once, then derive the dimension from the stored fact."""
-    fact = publish_table(pipeline.build_fact(raw), table_path(root, "fct_stock_prices"))
-    dimension = publish_table(dimension_of(fact, reference, last_by=pipeline.series_last_key()),
-                              table_path(root, "dim_tickers"))
-    return fact, dimension
+    fact = release.write("fct_stock_prices", pipeline.build_fact(raw))
+    return fact, release.write("dim_tickers", dimension_of(fact, reference, last_by=pipeline.series_last_key()))
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """All 31 checks. With ``fail``, a run in which any check fails raises ``ChecksFailed`` with all that do."""
     raw, reference = _raw(spark, data_dir), _reference(spark, data_dir)
-    fact, dimension = _stored_marts(spark, raw, reference, run_dir(spark, "checked"))
-    return pipeline.quality_report(raw, fact, dimension, reference)
+    fact, dimension = _write_marts(Release(spark, run_dir(spark, "checked")), raw, reference)
+    report = pipeline.quality_report(raw, fact, dimension, reference)
+    return quality.gate(publish(report, run_dir(spark, "checked"), "quality_report")) if fail else report
 
 
 def refresh_marts_run(spark: SparkSession, data_dir: str, target_root: str, fail: bool = True) -> DataFrame:
     """Reload raw bars, rebuild both marts over them, then run the checks and gate.
 
-    Each table is rebuilt in full, so a stopped run started again, or a second
-    run, ends with the same tables. The gate raises after the writes.
+    All tables and the report are rebuilt in full and published at once. So a stopped run leaves
+    those of the last one, and a run started again, or a second run, ends with the same tables. The
+    gate raises after they are published.
     """
-    reference = _reference(spark, data_dir)
-    raw = reload_raw_bars(spark, table_path(data_dir, "bar_feed.parquet"), table_path(target_root, "stock_prices"))
-    fact, dimension = _stored_marts(spark, raw, reference, target_root)
-    report = publish_table(pipeline.quality_report(raw, fact, dimension, reference),
-                           table_path(target_root, "quality_report"))
+    reference, release = _reference(spark, data_dir), Release(spark, target_root)
+    raw = release.write("stock_prices", landed_bars(spark, table_path(data_dir, "bar_feed.parquet")))
+    fact, dimension = _write_marts(release, raw, reference)
+    report = release.write("quality_report", pipeline.quality_report(raw, fact, dimension, reference))
+    release.commit()
     return quality.gate(report) if fail else report
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily refresh; returns the check report (raising when a check fails is ``refresh_marts_run``)."""
-    return refresh_marts_run(spark, data_dir, run_dir(spark, "refresh"), fail=False)
+    return refresh_marts_run(spark, data_dir, published_dir(spark, "refresh"), fail=False)
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickertape.plans.incremental import replace_after
-    root = run_dir(spark, "incremental")
-    raw = _raw(spark, data_dir)
-    return replace_after(spark, raw, table_path(root, "fct_stock_prices"), INCREMENTAL_CUTOFF)
+    target = table_path(published_dir(spark, "incremental"), "fct_stock_prices_by_month")
+    return replace_after(spark, _raw(spark, data_dir), target, INCREMENTAL_CUTOFF)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def freshness_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickertape.plans.incremental import merge_into
-    target = table_path(run_dir(spark, "current"), "current_bars")
+    target = table_path(published_dir(spark, "current"), "current_bars_by_month")
     return merge_into(spark, _raw(spark, data_dir), target)
 
 
@@ -240,9 +241,11 @@ def publish_checked_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the marts, then answer every dashboard request from them."""
-    root, raw = run_dir(spark, "dashboard"), _raw(spark, data_dir)
-    fact = publish_table(pipeline.build_fact_with_position(raw), table_path(root, "fct_stock_prices"))
-    publish_table(dimension_of(fact, _reference(spark, data_dir)), table_path(root, "dim_tickers"))
+    root = run_dir(spark, "dashboard")
+    marts = Release(spark, root)
+    fact = marts.write("fct_stock_prices", pipeline.build_fact_with_position(_raw(spark, data_dir)))
+    marts.write("dim_tickers", dimension_of(fact, _reference(spark, data_dir)))
+    marts.commit()
     return refreshes.serve_panels(root, _requests(spark, data_dir), table_path(root, "panels"))
 
 
@@ -251,19 +254,16 @@ def current_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = table_path(run_dir(spark, "current"), "fct_current_prices")
-    return publish_table(current_fact_rows(spark, data_dir), target)
+    return publish(current_fact_rows(spark, data_dir), published_dir(spark, "current"), "fct_current_prices")
 
 
 def current_ticker_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = table_path(run_dir(spark, "current"), "dim_current_tickers")
     dim = pipeline.current_dimension(current_fact_rows(spark, data_dir), _reference(spark, data_dir))
-    return publish_table(dim, target)
+    return publish(dim, published_dir(spark, "current"), "dim_current_tickers")
 
 
 def quarantine_invalid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = table_path(run_dir(spark, "quarantine"), "invalid_bars")
-    return publish_table(quarantine_of(_raw(spark, data_dir)), target)
+    return publish(quarantine_of(_raw(spark, data_dir)), published_dir(spark, "quarantine"), "invalid_bars")
 
 
 def batch_manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,7 +304,7 @@ def _columns(spark: SparkSession, fact: DataFrame, columns: list[str]) -> DataFr
 
     Catalyst drops the metrics that none of them needs before anything is written.
     """
-    return publish_table(fact.select(*columns), table_path(run_dir(spark, "columns"), "fact"))
+    return Release(spark, run_dir(spark, "columns")).write("fact", fact.select(*columns))
 
 
 def _fact_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -507,7 +507,7 @@ def market_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, rows, NULLs, distinct values and range of every column in the five relations."""
     raw, reference = _raw(spark, data_dir), _reference(spark, data_dir)
-    fact, dimension = _stored_marts(spark, raw, reference, run_dir(spark, "catalog"))
+    fact, dimension = _write_marts(Release(spark, run_dir(spark, "catalog")), raw, reference)
     return catalog.data_catalog({"raw": raw, "staged": staged_of(raw), "metrics": fact.select(*METRIC_COLUMNS),
                                  "fact": fact, "dimension": dimension})
 

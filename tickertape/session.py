@@ -34,5 +34,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tickertape/{job}-{uuid.uuid4().hex[:12]}"
 
 
+#: The session setting that names the folder in which published tables stay from run to run.
+TABLES_SETTING = "spark.tickertape.tables"
+
+
+def published_dir(spark: SparkSession, job: str) -> str:
+    """Where a job publishes its tables: the folder of the setting, or else a new one for this run."""
+    path = spark.conf.get(TABLES_SETTING, None)
+    return path.rstrip("/") if path else run_dir(spark, job)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"

@@ -44,6 +44,12 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return f"{table}/{max(done)}" if done else None
 
 
+def next_version(spark: SparkSession, table: str) -> str:
+    """The folder of a new version. A number once used, even by a write that stopped, is not used again."""
+    number = max((int(n[1:]) for n in folder_names(spark, table) if n.startswith("v")), default=0) + 1
+    return f"{table}/v{number:08d}"
+
+
 def stored_months(spark: SparkSession, table: str) -> dict[str, str]:
     """The folder of each month, as the newest complete index has it; a month is its first day as text."""
     latest = latest_version(spark, f"{table}/index")
@@ -61,15 +67,15 @@ def replace_months(rows: DataFrame, table: str, date: str, replaced: Callable[[s
     """Make ``rows`` the whole content of the replaced months.
 
     A replaced month without rows leaves the table. ``rows`` may be read from the table itself.
+    They are gathered by month before they are written, so that a month gets a few large files
+    instead of one from every task; Spark splits a large month over several tasks.
     """
     spark, run = rows.sparkSession, f"data/{uuid.uuid4().hex[:12]}"
-    rows.withColumn(MONTH, F.trunc(date, "month")).write.partitionBy(MONTH).parquet(f"{table}/{run}")
+    rows.withColumn(MONTH, F.trunc(date, "month")).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{table}/{run}")
     months = {m: folder for m, folder in stored_months(spark, table).items() if not replaced(m)}
     for name in folder_names(spark, f"{table}/{run}"):
         if name.startswith(f"{MONTH}="):
             month = name.removeprefix(f"{MONTH}=")
             months[NO_MONTH if month.startswith("__") else month] = f"{run}/{name}"
-    # A number once used, even by a write that stopped, is not used again.
-    number = max((int(n[1:]) for n in folder_names(spark, f"{table}/index") if n.startswith("v")), default=0) + 1
     index = spark.createDataFrame(sorted(months.items()), "month string, folder string")
-    index.coalesce(1).write.parquet(f"{table}/index/v{number:08d}")
+    index.coalesce(1).write.parquet(next_version(spark, f"{table}/index"))

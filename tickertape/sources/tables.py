@@ -1,15 +1,17 @@
-"""Declared schemas, scans and sinks.
+"""Declared schemas and scans.
 
 Every input is read with a declared schema, never inferred, so a file whose
 column cannot be read as its declared type fails the read instead of landing
-NULLs. Published tables are rebuilt in full: written to a fresh folder and
-read back, so a reader never sees a half-written table and a rerun gives the
-same rows.
+NULLs, and so does a landed file that lacks a column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickertape.session import table_path
@@ -75,25 +77,23 @@ def scan_raw_bars(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(RAW_BARS).parquet(location)
 
 
-def publish_table(df: DataFrame, target: str) -> DataFrame:
-    """Rebuild a stored table in full and return it as stored.
-
-    The target must not be read by the plan that writes it: Parquet overwrite
-    is not atomic, so jobs write each rebuild to a fresh folder.
-    """
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+class MissingColumns(ValueError):
+    """Raised when a landed file lacks a declared column, which would otherwise read as NULLs."""
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a relation without storing it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def landed_bars(spark: SparkSession, landed: str) -> DataFrame:
+    """The rows of landed bar files, each of which must have all nine columns.
 
-
-def reload_raw_bars(spark: SparkSession, landed: str, target: str) -> DataFrame:
-    """Truncate and reload: the raw table becomes exactly the landed rows."""
-    return publish_table(scan_raw_bars(spark, landed), target)
+    One aggregate finds the files with a column that holds no value at all, and only their own
+    schemas are looked at. A column that is there but holds only NULLs is fine.
+    """
+    bars = scan_raw_bars(spark, landed)
+    values = bars.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*[F.count(c).alias(c) for c in RAW_BARS.names])
+    for row in values.where(reduce(or_, [F.col(c) == 0 for c in RAW_BARS.names])).select("_file").toLocalIterator():
+        missing = set(RAW_BARS.names) - {c.lower() for c in spark.read.parquet(row["_file"]).columns}
+        if missing:
+            raise MissingColumns(f"{row['_file']} lacks {', '.join(sorted(missing))}")
+    return bars
 
 
 FACT_EXTRACT = [
@@ -101,13 +101,3 @@ FACT_EXTRACT = [
     "daily_return_pct", "cumulative_return_pct", "ma_7", "ma_30", "ma_90",
     "momentum_signal", "daily_return_category",
 ]
-
-
-def scan_fact(spark: SparkSession, location: str) -> DataFrame:
-    """The dashboard's fourteen fact columns of a stored fact table."""
-    return spark.read.parquet(location).select(*FACT_EXTRACT)
-
-
-def scan_dimension(spark: SparkSession, location: str) -> DataFrame:
-    """The whole stored ticker dimension."""
-    return spark.read.parquet(location)

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import finite, is_missing
 from tickertape.functions.times import start_of_hour
-from tickertape.operators.current import RAW_COLUMNS, merge_current_bars
 from tickertape.operators.staging import is_valid_bar, staged_bars
-from tickertape.sources.months import latest_version, path_exists, read_months, replace_months
+from tickertape.plans.incremental import merge_into
+from tickertape.sources.months import latest_version, path_exists, read_months
 from tickertape.sources.tables import RAW_BARS
 
 
@@ -66,28 +66,11 @@ def _versioned_merge(table: str, merge: Callable[[DataFrame, DataFrame], DataFra
     return apply
 
 
-def _month_merge(table: str):
-    """Merge each micro-batch into only the months of the current-bar table it touches.
-
-    The touched months, a list bounded by the calendar, select the stored rows to read, and
-    their merged rows are committed at once. The merge is idempotent, so a batch replayed
-    after a stop at any point ends with the same rows.
-    """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = batch.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).select(*RAW_COLUMNS)
-        touched = {r[0].isoformat() for r in keyed.select(F.trunc("date", "month")).distinct().collect()}
-        if touched:
-            stored = read_months(spark, table, RAW_BARS, touched.__contains__)
-            replace_months(merge_current_bars(stored, keyed), table, "date", touched.__contains__)
-    return apply
-
-
 def stream_current_bars(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        pattern: str = "*.parquet") -> DataFrame:
     """Upsert every micro-batch into the current-bar table, newest delivery winning."""
     _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(_month_merge(table)))
+         .foreachBatch(lambda batch, batch_id: merge_into(batch.sparkSession, batch, table)))
     return read_months(spark, table, RAW_BARS)
 
 
