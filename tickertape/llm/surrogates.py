@@ -142,8 +142,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = docs.select("text", found_in(F.col("text")).alias("found")).filter(F.size("found") > 0)
     found = stored(found.select(*text_key, F.array_distinct("found").alias("found")).dropDuplicates(["_key", "_key2"])
                    .select("_key", "_key2", F.explode("found").alias("entity")).withColumn("base", canonical(F.col("entity"))), "entities")
-    again = found.join(repeated_attempts(found, key), "base").groupBy("_key", "_key2").agg(
-        F.map_from_entries(F.collect_set(F.struct("base", "attempt"))).alias("_attempts"))
+    # Stored, so that Spark knows its size: it is broadcast if small, and otherwise the join can be split at a text with very many copies.
+    again = stored(found.join(repeated_attempts(found, key), "base").groupBy("_key", "_key2").agg(
+        F.map_from_entries(F.collect_set(F.struct("base", "attempt"))).alias("_attempts")), "attempts")
 
     marked = docs.withColumn("_found", found_in(F.col("text")))
     keys = again.select(F.col("_key").alias("_k"), F.col("_key2").alias("_k2"), "_attempts")
