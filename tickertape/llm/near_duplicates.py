@@ -246,8 +246,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     members = stored(renamed(members, "component", found), "members")
     sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"))
     sizes = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    # Stored, so that Spark can split the join at a band with very many members.
+    sizes = stored(sizes.filter("parts > 1"), "mixed-bands")
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    apart = members.join(sizes.filter("parts > 1"), "band").withColumn("is_main", F.col("component") == F.col("main"))
+    apart = members.join(sizes, "band").withColumn("is_main", F.col("component") == F.col("main"))
     n_rest, n_main = blocks(F.col("n") - F.col("n_main")), blocks(F.col("n_main"))
     block = F.when(F.col("is_main"), n_rest + F.pmod(F.xxhash64("id"), n_main)).otherwise(F.pmod(F.xxhash64("id"), n_rest)).cast("int")
     last = F.when(F.col("is_main"), n_rest - 1).otherwise(n_rest + n_main - 1)
