@@ -47,7 +47,7 @@ def fact(spark):
                        F.lit(5).cast("long").alias("volume"), F.lit(5).cast("long").alias("avg_volume_30"), F.lit("at_ma30").alias("momentum_signal"), F.lit(1).alias("_seq"))
 
 
-@pytest.mark.parametrize("panel", [dashboard.latest_snapshot, dashboard.volume_series, portfolios.request_portfolio_performance, dashboard.cumulative_return_series])
+@pytest.mark.parametrize("panel", [dashboard.latest_snapshot, dashboard.volume_series, portfolios.request_portfolio_performance, dashboard.cumulative_return_series, dashboard.price_series])
 def test_months_of_requests_do_not_pass_through_the_driver(spark, fact, panel):
     position = {"position": "_seq"} if panel is dashboard.latest_snapshot else {}
     assert "SortMergeJoin [ticker" in plan_of(panel(fact, one_request(spark), **position))
