@@ -47,6 +47,13 @@ def fact(spark):
                        F.lit(5).cast("long").alias("volume"), F.lit(5).cast("long").alias("avg_volume_30"), F.lit("at_ma30").alias("momentum_signal"), F.lit(1).alias("_seq"))
 
 
+def test_rolling_correlation_passes_over_equal_returns(spark):
+    moving = [0.5, 0.5, 2.0, 0.25] * 8
+    rows = returns.rolling_benchmark_correlation(daily_returns(spark, INDEX=moving, FLAT=[0.0] * 32, SAME=moving), 30).collect()
+    assert {r.correlation for r in rows if r.ticker == "FLAT"} == {None}
+    assert [r.correlation for r in rows if r.ticker == "SAME" and r.pairs >= 20] == pytest.approx([1.0] * 13)
+
+
 @pytest.mark.parametrize("panel", [dashboard.latest_snapshot, dashboard.volume_series, portfolios.request_portfolio_performance, dashboard.cumulative_return_series, dashboard.price_series])
 def test_months_of_requests_do_not_pass_through_the_driver(spark, fact, panel):
     position = {"position": "_seq"} if panel is dashboard.latest_snapshot else {}

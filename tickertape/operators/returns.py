@@ -242,6 +242,11 @@ def others(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("ticker").isNotNull() & ~F.col("ticker").eqNullSafe(benchmark_ticker(fact)))
 
 
+def _correlation(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
+    """Pearson correlation, NULL where a series is constant. Spark's ``corr`` divides by zero there."""
+    return F.when((variance_a > 0) & (variance_b > 0), covariance / F.sqrt(variance_a * variance_b))
+
+
 def beta_to_benchmark(fact: DataFrame, min_days: int = 60) -> DataFrame:
     """Beta and correlation of daily returns against the benchmark on common dates."""
     bench = _benchmark_rows(fact, ["daily_return_pct"])
@@ -276,9 +281,9 @@ def rolling_benchmark_correlation(fact: DataFrame, rows: int = 60, min_pairs: in
     b = F.when(both, _d("bench_daily_return_pct"))
     w = Window.partitionBy("ticker").orderBy("price_date").rowsBetween(-(rows - 1), 0)
     pairs = F.count_if(both).over(w)
-    ok = (pairs >= min_pairs) & (F.var_pop(r).over(w) > 0) & (F.var_pop(b).over(w) > 0)
+    correlation = _correlation(F.covar_pop(r, b).over(w), F.var_pop(r).over(w), F.var_pop(b).over(w))
     return joined.select("ticker", "price_date", pairs.cast("int").alias("pairs"),
-                         F.when(ok, F.corr(r, b).over(w)).alias("correlation"))
+                         F.when(pairs >= min_pairs, correlation).alias("correlation"))
 
 
 def rolling_benchmark_beta(fact: DataFrame, rows: int = 60, min_pairs: int = 20) -> DataFrame:
