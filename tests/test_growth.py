@@ -47,6 +47,13 @@ def fact(spark):
                        F.lit(5).cast("long").alias("volume"), F.lit(5).cast("long").alias("avg_volume_30"), F.lit("at_ma30").alias("momentum_signal"), F.lit(1).alias("_seq"))
 
 
+def test_a_ticker_whose_returns_never_change_has_no_correlation(spark):
+    moving = [0.5, -1.0, 2.0, 0.25] * 16
+    rows = daily_returns(spark, INDEX=moving, FLAT=[0.0] * 64, SAME=moving)
+    found = {r.ticker: (r.beta, r.correlation) for r in returns.beta_to_benchmark(rows).collect()}
+    assert found["FLAT"] == (0.0, None) and found["SAME"] == pytest.approx((1.0, 1.0))
+
+
 def test_rolling_correlation_passes_over_equal_returns(spark):
     moving = [0.5, 0.5, 2.0, 0.25] * 8
     rows = returns.rolling_benchmark_correlation(daily_returns(spark, INDEX=moving, FLAT=[0.0] * 32, SAME=moving), 30).collect()

@@ -255,11 +255,11 @@ def beta_to_benchmark(fact: DataFrame, min_days: int = 60) -> DataFrame:
     r, b = _d("daily_return_pct"), _d("bench_daily_return_pct")
     stats = rows.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("common_days"), F.covar_pop(r, b).alias("_cov"),
-        F.var_pop(b).alias("_vb"), F.var_pop(r).alias("_vr"), F.corr(r, b).alias("_corr"))
+        F.var_pop(b).alias("_vb"), F.var_pop(r).alias("_vr"))
     return stats.where(F.col("common_days") >= min_days).select(
         "ticker", "common_days",
         F.when(F.col("_vb") > 0, F.col("_cov") / F.col("_vb")).alias("beta"),
-        F.when((F.col("_vb") > 0) & (F.col("_vr") > 0), F.col("_corr")).alias("correlation"))
+        _correlation(F.col("_cov"), F.col("_vr"), F.col("_vb")).alias("correlation"))
 
 
 def relative_strength(fact: DataFrame) -> DataFrame:
