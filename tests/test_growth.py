@@ -65,3 +65,8 @@ def test_rolling_correlation_passes_over_equal_returns(spark):
 def test_months_of_requests_do_not_pass_through_the_driver(spark, fact, panel):
     position = {"position": "_seq"} if panel is dashboard.latest_snapshot else {}
     assert "SortMergeJoin [ticker" in plan_of(panel(fact, one_request(spark), **position))
+
+
+def test_blocks_grow_with_the_number_of_tickers(spark):
+    tickers = spark.range(20_000).select(F.col("id").cast("string").alias("ticker"), F.array(F.lit(1)).alias("days"), F.array(F.lit(1)).alias("cents"))
+    assert comovement.paired_blocks(tickers).count() == 20_000 * 10
