@@ -67,6 +67,10 @@ def test_months_of_requests_do_not_pass_through_the_driver(spark, fact, panel):
     assert "SortMergeJoin [ticker" in plan_of(panel(fact, one_request(spark), **position))
 
 
+def test_request_correlations_take_no_row_per_request_and_day(spark, fact):
+    assert "explode(sequence(0, datediff" not in plan_of(dashboard.request_correlation_matrix(fact, one_request(spark)))
+
+
 def test_blocks_grow_with_the_number_of_tickers(spark):
     tickers = spark.range(20_000).select(F.col("id").cast("string").alias("ticker"), F.array(F.lit(1)).alias("days"), F.array(F.lit(1)).alias("cents"))
     assert comovement.paired_blocks(tickers).count() == 20_000 * 10
