@@ -71,6 +71,15 @@ def test_request_correlations_take_no_row_per_request_and_day(spark, fact):
     assert "explode(sequence(0, datediff" not in plan_of(dashboard.request_correlation_matrix(fact, one_request(spark)))
 
 
+def test_a_backlog_of_files_is_merged_once(spark, monkeypatch):
+    root, merged = tempfile.mkdtemp(prefix="backlog-", dir="/tmp"), []
+    spark.read.parquet(os.path.join(data_dir("odd"), "bar_feed.parquet")).repartition(4).write.parquet(os.path.join(root, "bar_feed.parquet"))
+    merge = streams.merge_into
+    monkeypatch.setattr(streams, "merge_into", lambda *a: merged.append(1) or merge(*a))
+    jobs.stream_current_bars(spark, root)
+    assert len(merged) == 1
+
+
 def test_blocks_grow_with_the_number_of_tickers(spark):
     tickers = spark.range(20_000).select(F.col("id").cast("string").alias("ticker"), F.array(F.lit(1)).alias("days"), F.array(F.lit(1)).alias("cents"))
     assert comovement.paired_blocks(tickers).count() == 20_000 * 10

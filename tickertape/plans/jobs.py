@@ -552,6 +552,8 @@ def return_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Streams: the landed bar files are the stream source; each run gets fresh
 # output and checkpoint folders in the shared folder and drains what has landed.
+# A micro-batch takes all files that wait, so a backlog is merged into a table once,
+# not once per file.
 
 def _landed_bars(data_dir: str) -> str:
     """The landed bars, a file or a folder of part files. A stream takes a single file only by a pattern."""
@@ -568,7 +570,7 @@ def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_current_bars(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-current"))
+    return streams.stream_current_bars(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-current"), files_per_batch=None)
 
 
 def current_bars_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

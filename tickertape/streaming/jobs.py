@@ -32,10 +32,13 @@ from tickertape.sources.tables import RAW_BARS
 
 
 def read_landed_bars(spark: SparkSession, landing: str, pattern: str = "*.parquet",
-                     files_per_batch: int = 1) -> DataFrame:
-    """Bar files landing in ``landing``, a folder or a path pattern, whose names match ``pattern``."""
-    return (spark.readStream.schema(RAW_BARS).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", pattern).parquet(landing))
+                     files_per_batch: int | None = 1) -> DataFrame:
+    """Bar files landing in ``landing``, a folder or a path pattern, whose names match ``pattern``.
+
+    A micro-batch takes files_per_batch of them, or with None all that landed since the last one.
+    """
+    stream = spark.readStream.schema(RAW_BARS).option("pathGlobFilter", pattern)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(landing)
 
 
 def _run(writer, available_now: bool = True):
@@ -45,9 +48,9 @@ def _run(writer, available_now: bool = True):
 
 
 def stream_staged_bars(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                       pattern: str = "*.parquet") -> DataFrame:
+                       pattern: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Append the staged rows of newly landed files to a Parquet table."""
-    staged = staged_bars(read_landed_bars(spark, landing, pattern))
+    staged = staged_bars(read_landed_bars(spark, landing, pattern, files_per_batch))
     _run(staged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", target).outputMode("append"))
     return spark.read.parquet(target)
@@ -67,9 +70,9 @@ def _versioned_merge(table: str, merge: Callable[[DataFrame, DataFrame], DataFra
 
 
 def stream_current_bars(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       pattern: str = "*.parquet") -> DataFrame:
+                       pattern: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Upsert every micro-batch into the current-bar table, newest delivery winning."""
-    _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
+    _run(read_landed_bars(spark, landing, pattern, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda batch, batch_id: merge_into(batch.sparkSession, batch, table)))
     return read_months(spark, table, RAW_BARS)
 
@@ -86,12 +89,12 @@ def latest_valid_bars(rows: DataFrame) -> DataFrame:
 
 
 def stream_latest_bar_per_ticker(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       pattern: str = "*.parquet") -> DataFrame:
+                       pattern: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Keep the latest valid bar of every ticker as bars stream in."""
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         keep = batch.select(*LATEST_COLUMNS)
         return latest_valid_bars(current.select(*LATEST_COLUMNS).unionByName(keep))
-    stream = read_landed_bars(spark, landing, pattern)
+    stream = read_landed_bars(spark, landing, pattern, files_per_batch)
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_versioned_merge(table, merge)))
     return spark.read.parquet(latest_version(spark, table))
 
@@ -117,9 +120,9 @@ def hourly_report(partials: DataFrame) -> DataFrame:
 
 
 def stream_load_volume_hourly(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       pattern: str = "*.parquet") -> DataFrame:
+                       pattern: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Rows, loads, tickers and missing closes per hour of load time."""
-    _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
+    _run(read_landed_bars(spark, landing, pattern, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(_partials(table, hourly_partials)))
     return hourly_report(spark.read.parquet(table).drop("batch_id"))
 
@@ -140,9 +143,9 @@ def quality_report_from(partials: DataFrame) -> DataFrame:
 
 
 def stream_batch_quality_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       pattern: str = "*.parquet") -> DataFrame:
+                       pattern: str = "*.parquet", files_per_batch: int | None = 1) -> DataFrame:
     """Per delivery, rows failing staging or the raw not-null checks."""
-    _run(read_landed_bars(spark, landing, pattern).writeStream.option("checkpointLocation", checkpoint)
+    _run(read_landed_bars(spark, landing, pattern, files_per_batch).writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(_partials(table, quality_partials)))
     return quality_report_from(spark.read.parquet(table).drop("batch_id"))
 
