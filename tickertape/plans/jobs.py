@@ -566,7 +566,7 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_staged_bars(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-staged"))
+    return streams.stream_staged_bars(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-staged"), files_per_batch=None)
 
 
 def stream_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,7 +579,7 @@ def current_bars_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_load_volume_hourly(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-hourly"))
+    return streams.stream_load_volume_hourly(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-hourly"), files_per_batch=None)
 
 
 def stream_latest_bar_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,7 +587,7 @@ def stream_latest_bar_per_ticker(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_batch_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_batch_quality_counts(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-quality"))
+    return streams.stream_batch_quality_counts(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-quality"), files_per_batch=None)
 
 
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
