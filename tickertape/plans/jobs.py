@@ -583,7 +583,7 @@ def stream_load_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_bar_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_latest_bar_per_ticker(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-latest"))
+    return streams.stream_latest_bar_per_ticker(spark, _landed_bars(data_dir), *_stream_dirs(spark, "stream-latest"), files_per_batch=None)
 
 
 def stream_batch_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
