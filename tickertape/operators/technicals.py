@@ -27,7 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def by_ticker() -> Window:
-    return Window.partitionBy("ticker").orderBy("price_date")
+    """The order in which the current fact's own metrics run, so that its rows are not sorted again."""
+    return Window.partitionBy("ticker").orderBy(F.col("price_date").asc_nulls_last())
 
 
 def trailing(rows: int, end: int = 0) -> Window:
@@ -75,13 +76,25 @@ def average_true_range(fact: DataFrame, rows: int = 14) -> DataFrame:
 
 
 def fifty_two_week_range(fact: DataFrame, rows: int = 252) -> DataFrame:
-    """Trailing high and low over ``rows`` bars, with new-high and new-low flags."""
-    w, before = trailing(rows), trailing(rows - 1, -1)
-    h, l = F.col("high_price"), F.col("low_price")
-    prior_h, prior_l = F.max(h).over(before), F.min(l).over(before)
-    return fact.select(
-        "ticker", "price_date",
-        F.max(h).over(w).alias(f"high_{rows}"), F.min(l).over(w).alias(f"low_{rows}"),
+    """Trailing high and low over ``rows`` bars, with new-high and new-low flags.
+
+    A ticker's bars are cut into blocks of ``rows - 1``. The bars before a bar that count are the end
+    of one block and the start of the next, so their extremes follow from running ones, and a bar
+    costs the same however long the range is.
+    """
+    h, l, before = F.col("high_price"), F.col("low_price"), rows - 1
+    block = Window.partitionBy("ticker", "_block")
+    upto = block.orderBy(F.col("price_date").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    onward = block.orderBy(F.col("price_date").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    bars = fact.select("ticker", "price_date", h, l, F.floor((F.row_number().over(by_ticker()) - 1) / before).alias("_block"))
+    bars = bars.select("*", F.max(h).over(onward).alias("_h_on"), F.min(l).over(onward).alias("_l_on"))
+    bars = bars.select("*", F.max(h).over(upto).alias("_h_to"), F.min(l).over(upto).alias("_l_to"))
+    back = lambda c, n: F.lag(c, n).over(by_ticker())
+    bars = bars.select("ticker", "price_date", h, l, F.greatest(back("_h_on", before), back("_h_to", 1)).alias("_prior_h"),
+                       F.least(back("_l_on", before), back("_l_to", 1)).alias("_prior_l"))
+    prior_h, prior_l = F.col("_prior_h"), F.col("_prior_l")
+    return bars.select(
+        "ticker", "price_date", F.greatest(prior_h, h).alias(f"high_{rows}"), F.least(prior_l, l).alias(f"low_{rows}"),
         (h.isNotNull() & (prior_h.isNull() | (h > prior_h))).alias("new_high"),
         (l.isNotNull() & (prior_l.isNull() | (l < prior_l))).alias("new_low"))
 
