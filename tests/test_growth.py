@@ -84,6 +84,10 @@ def test_a_range_of_a_year_keeps_no_frame_of_a_year(fact):
     assert "RowFrame, -251, currentrow" not in plan_of(technicals.fifty_two_week_range(fact))
 
 
+def test_streaks_sort_bars_once(fact):
+    assert plan_of(technicals.momentum_streaks(fact)).count(" Sort ") == 1
+
+
 def test_blocks_grow_with_the_number_of_tickers(spark):
     tickers = spark.range(20_000).select(F.col("id").cast("string").alias("ticker"), F.array(F.lit(1)).alias("days"), F.array(F.lit(1)).alias("cents"))
     assert comovement.paired_blocks(tickers).count() == 20_000 * 10

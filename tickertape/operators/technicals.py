@@ -152,10 +152,10 @@ def momentum_streaks(fact: DataFrame) -> DataFrame:
     flagged = fact.select("ticker", "price_date", sig, starts.alias("_start"))
     run = F.sum("_start").over(by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     runs = flagged.select("*", run.alias("_run"))
-    return (runs.groupBy("ticker", "_run")
-            .agg(F.min("price_date").alias("start_date"), F.max("price_date").alias("end_date"),
-                 F.first("momentum_signal").alias("momentum_signal"), F.count(F.lit(1)).alias("bars"))
-            .drop("_run"))
+    # A run has one signal. As a key it needs no sort, which picking a text from each group does.
+    return (runs.groupBy("ticker", "_run", "momentum_signal")
+            .agg(F.min("price_date").alias("start_date"), F.max("price_date").alias("end_date"), F.count(F.lit(1)).alias("bars"))
+            .select("ticker", "start_date", "end_date", "momentum_signal", "bars"))
 
 
 def fill_missing_sessions(fact: DataFrame, sessions: DataFrame) -> DataFrame:
