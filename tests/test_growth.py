@@ -88,6 +88,12 @@ def test_streaks_sort_bars_once(fact):
     assert plan_of(technicals.momentum_streaks(fact)).count(" Sort ") == 1
 
 
+@pytest.mark.parametrize("report", [current.duplicate_bars_report])
+def test_bars_delivered_once_are_left_out_before_counting(spark, report):
+    plan = plan_of(report(spark.createDataFrame([], RAW_BARS).union(spark.read.schema(RAW_BARS).parquet(os.path.join(data_dir("odd"), "bar_feed.parquet")))))
+    assert 0 < plan.index("Expand") < plan.index("Window")
+
+
 def test_blocks_grow_with_the_number_of_tickers(spark):
     tickers = spark.range(20_000).select(F.col("id").cast("string").alias("ticker"), F.array(F.lit(1)).alias("days"), F.array(F.lit(1)).alias("cents"))
     assert comovement.paired_blocks(tickers).count() == 20_000 * 10

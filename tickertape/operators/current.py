@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.functions.numeric import finite
@@ -56,6 +56,17 @@ def _version() -> Column:
     return F.struct(*[F.col(c) for c in VERSION_COLUMNS])
 
 
+def sent_again(raw: DataFrame) -> DataFrame:
+    """All rows of each (ticker, date) that has several.
+
+    Most bars come once. Without them the distinct counts of the audits, for which Spark copies
+    every row several times, stay small.
+    """
+    keyed = raw.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    rows = F.count(F.lit(1)).over(Window.partitionBy("ticker", "date"))
+    return keyed.withColumn("_rows", rows).where(F.col("_rows") >= 2).drop("_rows")
+
+
 def restatement_audit(raw: DataFrame) -> DataFrame:
     """Bars re-sent by later deliveries with different values."""
     keyed = raw.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
@@ -71,16 +82,14 @@ def restatement_audit(raw: DataFrame) -> DataFrame:
 
 def duplicate_bars_report(raw: DataFrame) -> DataFrame:
     """Every (ticker, date) delivered more than once: loads, versions and exact repeats."""
-    keyed = raw.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    report = keyed.groupBy("ticker", "date").agg(
+    report = sent_again(raw).groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("load_id").alias("loads"),
         F.count_distinct(_version()).alias("versions"),
         F.count_distinct(F.struct(*[F.col(c) for c in RAW_COLUMNS])).alias("_distinct_rows"),
     )
-    return (report.where(F.col("rows") >= 2)
-            .select("ticker", "date", "rows", "loads", "versions",
-                    (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats")))
+    return report.select("ticker", "date", "rows", "loads", "versions",
+                         (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats"))
 
 
 # Reference SQL of the delivery audits over bar_feed; a row tuple compares NULL
