@@ -88,7 +88,7 @@ def test_streaks_sort_bars_once(fact):
     assert plan_of(technicals.momentum_streaks(fact)).count(" Sort ") == 1
 
 
-@pytest.mark.parametrize("report", [current.duplicate_bars_report])
+@pytest.mark.parametrize("report", [current.duplicate_bars_report, current.restatement_audit])
 def test_bars_delivered_once_are_left_out_before_counting(spark, report):
     plan = plan_of(report(spark.createDataFrame([], RAW_BARS).union(spark.read.schema(RAW_BARS).parquet(os.path.join(data_dir("odd"), "bar_feed.parquet")))))
     assert 0 < plan.index("Expand") < plan.index("Window")

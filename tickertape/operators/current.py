@@ -69,8 +69,7 @@ def sent_again(raw: DataFrame) -> DataFrame:
 
 def restatement_audit(raw: DataFrame) -> DataFrame:
     """Bars re-sent by later deliveries with different values."""
-    keyed = raw.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    audit = keyed.groupBy("ticker", "date").agg(
+    audit = sent_again(raw).groupBy("ticker", "date").agg(
         F.count_distinct("load_id").alias("deliveries"),
         F.count_distinct(_version()).alias("versions"),
         F.count(F.lit(1)).alias("rows"),
