@@ -94,6 +94,11 @@ def test_bars_delivered_once_are_left_out_before_counting(spark, report):
     assert 0 < plan.index("Expand") < plan.index("Window")
 
 
+def test_missing_sessions_need_no_second_look_at_the_bars(spark):
+    tables = [spark.read.parquet(os.path.join(data_dir("odd"), f"{t}.parquet")) for t in ("bar_feed", "trading_calendar")]
+    assert plan_of(audits.missing_sessions_report(*tables)).count("FileScan") == 2
+
+
 def test_blocks_grow_with_the_number_of_tickers(spark):
     tickers = spark.range(20_000).select(F.col("id").cast("string").alias("ticker"), F.array(F.lit(1)).alias("days"), F.array(F.lit(1)).alias("cents"))
     assert comovement.paired_blocks(tickers).count() == 20_000 * 10
