@@ -102,3 +102,8 @@ def test_missing_sessions_need_no_second_look_at_the_bars(spark):
 def test_blocks_grow_with_the_number_of_tickers(spark):
     tickers = spark.range(20_000).select(F.col("id").cast("string").alias("ticker"), F.array(F.lit(1)).alias("days"), F.array(F.lit(1)).alias("cents"))
     assert comovement.paired_blocks(tickers).count() == 20_000 * 10
+
+
+def test_the_classifier_computes_its_features_once(fact):
+    up_and_down = fact.withColumn("daily_return_pct", F.when(F.dayofmonth("price_date") % 3 == 0, F.lit(1)).otherwise(-1).cast("decimal(18,2)"))
+    assert "Window" not in plan_of(learning.return_direction_classifier(up_and_down, DAY + dt.timedelta(15)))

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.operators.returns import is_index
-from tickertape.session import shared_dir
+from tickertape.session import run_dir, shared_dir
+from tickertape.sources.releases import Release
 
 
 def return_profiles(fact: DataFrame, min_obs: int = 60) -> DataFrame:
@@ -82,7 +83,7 @@ FEATURES = ["r0", "r1", "r2", "r3", "r4", "gap30", "trend", "range_pct", "vol_ra
 
 def direction_features(fact: DataFrame) -> DataFrame:
     """Per-bar features from the last five returns, trend, range and volume; label from the next return."""
-    w = Window.partitionBy("ticker").orderBy("price_date")
+    w = Window.partitionBy("ticker").orderBy(F.col("price_date").asc_nulls_last())
     r = F.col("daily_return_pct").cast("double")
     c = F.col("close_price").cast("double")
     feats = fact.select(
@@ -98,8 +99,12 @@ def direction_features(fact: DataFrame) -> DataFrame:
 
 
 def return_direction_classifier(fact: DataFrame, train_before: dt.date) -> DataFrame:
-    """Train on labelled bars dated before ``train_before`` and score every bar."""
-    data = direction_features(fact)
+    """Train on labelled bars dated before ``train_before`` and score every bar.
+
+    Scaling, training and scoring each read all features, so these are stored.
+    """
+    spark = fact.sparkSession
+    data = Release(spark, run_dir(spark, "direction-features")).write("bars", direction_features(fact))
     train = data.where(F.col("label").isNotNull() & (F.col("price_date") < F.lit(train_before)))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw", handleInvalid="keep"),
