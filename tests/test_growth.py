@@ -107,3 +107,9 @@ def test_blocks_grow_with_the_number_of_tickers(spark):
 def test_the_classifier_computes_its_features_once(fact):
     up_and_down = fact.withColumn("daily_return_pct", F.when(F.dayofmonth("price_date") % 3 == 0, F.lit(1)).otherwise(-1).cast("decimal(18,2)"))
     assert "Window" not in plan_of(learning.return_direction_classifier(up_and_down, DAY + dt.timedelta(15)))
+
+
+def test_numbered_rows_are_read_by_column(fact):
+    numbered = series.sequence_index(fact, "ticker", [F.col("price_date")])
+    scan = next(line for line in plan_of(numbered.select("volume", "_seq")).splitlines() if "FileScan" in line)
+    assert "close_price" not in scan.split("Batched")[0]
