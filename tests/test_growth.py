@@ -61,7 +61,8 @@ def test_rolling_correlation_passes_over_equal_returns(spark):
     assert [r.correlation for r in rows if r.ticker == "SAME" and r.pairs >= 20] == pytest.approx([1.0] * 13)
 
 
-@pytest.mark.parametrize("panel", [dashboard.latest_snapshot, dashboard.volume_series, portfolios.request_portfolio_performance, dashboard.cumulative_return_series, dashboard.price_series])
+@pytest.mark.parametrize("panel", [dashboard.latest_snapshot, dashboard.volume_series, dashboard.price_series, dashboard.cumulative_return_series,
+                                   portfolios.request_portfolio_performance])
 def test_months_of_requests_do_not_pass_through_the_driver(spark, fact, panel):
     position = {"position": "_seq"} if panel is dashboard.latest_snapshot else {}
     assert "SortMergeJoin [ticker" in plan_of(panel(fact, one_request(spark), **position))
