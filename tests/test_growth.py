@@ -68,6 +68,15 @@ def test_months_of_requests_do_not_pass_through_the_driver(spark, fact, panel):
     assert "SortMergeJoin [ticker" in plan_of(panel(fact, one_request(spark), **position))
 
 
+@pytest.mark.parametrize("everyone", [True, False])
+def test_repeated_bars_are_joined_once_and_all_returned(spark, everyone):
+    bars = spark.createDataFrame([("AA", DAY, 5)] * 3 + [("AA", DAY, 6), ("AA", None, 5), (None, DAY, 5)], "ticker string, price_date date, volume long")
+    request = one_request(spark).withColumn("tickers", F.lit(None).cast("array<string>")) if everyone else one_request(spark)
+    found = dashboard.volume_series(bars, request)
+    assert sorted(r.volume for r in found.collect()) == [5, 5, 5, 6]
+    assert "_copies" in plan_of(found)
+
+
 def test_request_correlations_take_no_row_per_request_and_day(spark, fact):
     assert "explode(sequence(0, datediff" not in plan_of(dashboard.request_correlation_matrix(fact, one_request(spark)))
 
