@@ -77,6 +77,11 @@ def test_repeated_bars_are_joined_once_and_all_returned(spark, everyone):
     assert "_copies" in plan_of(found)
 
 
+def test_requests_for_every_ticker_do_not_pass_through_the_driver(spark, fact):
+    plan = plan_of(portfolios.request_daily_returns(fact, one_request(spark)))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_request_correlations_take_no_row_per_request_and_day(spark, fact):
     assert "explode(sequence(0, datediff" not in plan_of(dashboard.request_correlation_matrix(fact, one_request(spark)))
 

@@ -36,7 +36,8 @@ def momentum_backtest(fact: DataFrame, held_signal: str = "above_ma30", base: fl
 def request_daily_returns(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """request_id, price_date, r: the mean return of each request's tickers on each day in its range.
 
-    Requests for every ticker share one mean per date, so that none of them reads all bars.
+    Requests for every ticker share one mean per date, so that none of them reads all bars. Those
+    means, which the calendar bounds, go to every task, and the months of the requests to none but their own.
     """
     listed, everyone = request_months(requests, fact)
     r = F.col("daily_return_pct").cast("double")
@@ -44,7 +45,7 @@ def request_daily_returns(fact: DataFrame, requests: DataFrame) -> DataFrame:
     market = rows.groupBy("price_date", "_m").agg(F.avg("r").alias("r"))
     in_range = F.col("price_date").between(F.col("_start"), F.col("_end"))
     own = listed.join(rows, ["ticker", "_m"]).where(in_range).groupBy("request_id", "price_date").agg(F.avg("r").alias("r"))
-    return own.unionByName(everyone.join(market, "_m").where(in_range).select("request_id", "price_date", "r"))
+    return own.unionByName(everyone.join(F.broadcast(market), "_m").where(in_range).select("request_id", "price_date", "r"))
 
 
 def request_portfolio_performance(fact: DataFrame, requests: DataFrame) -> DataFrame:
