@@ -68,6 +68,11 @@ def test_months_of_requests_do_not_pass_through_the_driver(spark, fact, panel):
     assert "SortMergeJoin [ticker" in plan_of(panel(fact, one_request(spark), **position))
 
 
+def test_averages_are_chosen_before_rows_are_repeated(spark, fact):
+    after_repeating = plan_of(dashboard.price_series(fact, one_request(spark))).partition("Generate explode")[0]
+    assert "CASE WHEN" not in after_repeating and "moving_averages" not in after_repeating
+
+
 @pytest.mark.parametrize("everyone", [True, False])
 def test_repeated_bars_are_joined_once_and_all_returned(spark, everyone):
     bars = spark.createDataFrame([("AA", DAY, 5)] * 3 + [("AA", DAY, 6), ("AA", None, 5), (None, DAY, 5)], "ticker string, price_date date, volume long")
