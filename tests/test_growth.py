@@ -6,14 +6,15 @@ import contextlib
 import datetime as dt
 import io
 import os
+import re
 import tempfile
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.operators import audits, comovement, current, dashboard, learning, portfolios, returns, series, technicals
+from tickertape.operators import audits, comovement, current, dashboard, learning, metrics, portfolios, returns, series, technicals
 from tickertape.plans import jobs
 from tickertape.sources.tables import DASHBOARD_REQUESTS, RAW_BARS
 from tickertape.streaming import jobs as streams
@@ -133,3 +134,22 @@ def test_numbered_rows_are_read_by_column(fact):
     numbered = series.sequence_index(fact, "ticker", [F.col("price_date")])
     scan = next(line for line in plan_of(numbered.select("volume", "_seq")).splitlines() if "FileScan" in line)
     assert "close_price" not in scan.split("Batched")[0]
+
+
+def test_trailing_means_come_from_running_sums(spark):
+    """Closes are NULL where the price was too large for its type; the last eight bars have none."""
+    closes = [None if i % 11 == 0 or i >= 112 else Decimal(i * 37 % 1000) / 100 for i in range(120)]
+    bars = spark.createDataFrame([("AA", DAY + dt.timedelta(i), c, i + 1) for i, c in enumerate(closes)],
+                                 "ticker string, price_date date, close_price decimal(18,2), volume long")
+    missing = [F.lit(None).cast("decimal(18,2)").alias(c) for c in ("open_price", "high_price", "low_price", "price_range", "mid_price")]
+    found = metrics.bar_metrics_by_ticker(bars.select("*", *missing, F.lit(None).cast("timestamp_ntz").alias("loaded_at")), [F.col("price_date").asc()])
+    assert not re.search(r"RowFrame, -\d+, currentrow", plan_of(found))
+
+    def mean(i: int, n: int) -> Decimal | None:
+        frame = closes[max(0, i - n + 1):i + 1]
+        there = [c for c in frame if c is not None]
+        return (sum(there) / len(frame)).quantize(Decimal("0.01"), ROUND_HALF_UP) if there else None
+
+    rows = found.orderBy("price_date").collect()
+    assert [(r.ma_7, r.ma_30, r.ma_90) for r in rows] == [(mean(i, 7), mean(i, 30), mean(i, 90)) for i in range(120)]
+    assert rows[-1].ma_7 is None and rows[-1].avg_volume_30 == 106

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertape.functions.numeric import exact_mean, percent_change, rounded_volume, to_cents
+from tickertape.functions.numeric import WHOLE, exact_mean, percent_change, rounded_volume, to_cents
 from tickertape.operators import series as S
 from tickertape.operators.staging import STAGED_COLUMNS
 
@@ -91,26 +91,32 @@ def bar_metrics(staged: DataFrame, keep_sequence: bool = False,
 
 
 def bar_metrics_by_ticker(staged: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """Metrics with one plain window per ticker, for series bounded by the calendar."""
+    """Metrics with one plain window per ticker, for series bounded by the calendar.
+
+    A trailing sum is the running sum less that of so many rows before, so a row costs the same
+    whatever the length of the means. Spark would add up all rows of a trailing frame for each row.
+    """
     w = Window.partitionBy("ticker").orderBy(*(order or series_order()))
-    sums = {}
-    for n in MEAN_ROWS:
-        frame = w.rowsBetween(1 - n, Window.currentRow)
-        sums[n] = (F.sum("close_price").over(frame), F.count(F.lit(1)).over(frame))
-    vframe = w.rowsBetween(1 - VOLUME_ROWS, Window.currentRow)
-    vol = (F.sum("volume").over(vframe), F.count(F.lit(1)).over(vframe))
-    first = F.first("close_price").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prepared = staged.select(
+    until_now = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = staged.select(
         "*",
         F.lag("close_price", 1).over(w).alias("_prev_close"),
-        first.alias("_first_close"),
-        *[s.alias(f"_sum{n}") for n, (s, _) in sums.items()],
-        *[r.alias(f"_rows{n}") for n, (_, r) in sums.items()],
-        vol[0].alias("_sumv"), vol[1].alias("_rowsv"),
+        F.first("close_price").over(until_now).alias("_first_close"),
+        F.row_number().over(w).alias("_pos"),
+        F.sum("close_price").over(until_now).alias("_close"),
+        F.count("close_price").over(until_now).alias("_closes"),
+        F.sum(F.col("volume").cast(WHOLE)).over(until_now).alias("_volume"),
     )
-    named = {n: (F.col(f"_sum{n}"), F.col(f"_rows{n}")) for n in MEAN_ROWS}
-    return _finish(prepared, named, (F.col("_sumv"), F.col("_rowsv")), "_prev_close",
-                   "_first_close", [])
+    so_far = F.struct("_close", "_closes", "_volume")
+    stepped = running.select("*", *[F.lag(so_far, n).over(w).alias(f"_back{n}") for n in sorted({*MEAN_ROWS, VOLUME_ROWS})])
+
+    def trailing(total: str, n: int) -> Column:
+        return F.col(total) - F.coalesce(F.col(f"_back{n}.{total}"), F.lit(0))
+
+    # A close too large for its type is NULL, and a frame of such closes has no mean.
+    sums = {n: (F.when(trailing("_closes", n) > 0, trailing("_close", n)), F.least("_pos", F.lit(n))) for n in MEAN_ROWS}
+    vol = (trailing("_volume", VOLUME_ROWS), F.least("_pos", F.lit(VOLUME_ROWS)))
+    return _finish(stepped, sums, vol, "_prev_close", "_first_close", [])
 
 
 # Reference SQL over a relation named fact (the price fact), whose rows carry every metric.
