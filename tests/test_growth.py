@@ -69,6 +69,13 @@ def test_months_of_requests_do_not_pass_through_the_driver(spark, fact, panel):
     assert "SortMergeJoin [ticker" in plan_of(panel(fact, one_request(spark), **position))
 
 
+@pytest.mark.parametrize("panel", [dashboard.latest_snapshot, dashboard.volume_series, dashboard.price_series, dashboard.cumulative_return_series])
+def test_months_of_requests_for_every_ticker_do_not_pass_through_the_driver(spark, fact, panel):
+    position = {"position": "_seq"} if panel is dashboard.latest_snapshot else {}
+    plan = plan_of(panel(fact, one_request(spark).withColumn("tickers", F.lit(None).cast("array<string>")), **position))
+    assert "SortMergeJoin [_m" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_averages_are_chosen_before_rows_are_repeated(spark, fact):
     after_repeating = plan_of(dashboard.price_series(fact, one_request(spark))).partition("Generate explode")[0]
     assert "CASE WHEN" not in after_repeating and "moving_averages" not in after_repeating
