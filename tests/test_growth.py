@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.operators import audits, comovement, current, dashboard, learning, metrics, portfolios, returns, series, technicals
+from tickertape.operators import audits, catalog, comovement, current, dashboard, learning, metrics, portfolios, returns, series, technicals
 from tickertape.plans import jobs
 from tickertape.sources.tables import DASHBOARD_REQUESTS, RAW_BARS
 from tickertape.streaming import jobs as streams
@@ -160,3 +160,11 @@ def test_trailing_means_come_from_running_sums(spark):
     rows = found.orderBy("price_date").collect()
     assert [(r.ma_7, r.ma_30, r.ma_90) for r in rows] == [(mean(i, 7), mean(i, 30), mean(i, 90)) for i in range(120)]
     assert rows[-1].ma_7 is None and rows[-1].avg_volume_30 == 106
+
+
+def test_columns_of_a_part_are_profiled_with_its_whole(spark, fact):
+    listed = catalog.data_catalog({"fact": fact}, parts={"prices": ("fact", ["close_price", "ticker"])})
+    assert plan_of(listed).count("Range (") == 1
+    alone = catalog.data_catalog({"prices": fact.select("close_price", "ticker")})
+    assert sorted(listed.where("relation = 'prices'").collect()) == sorted(alone.collect())
+    assert {r.column_name: r.distinct_values for r in alone.collect()} == {"close_price": 1, "ticker": 2}

@@ -31,15 +31,19 @@ def column_profile(field: T.StructField, position: int, precision: int) -> Colum
         (F.max(F.length(c)) if isinstance(kind, T.StringType) else F.lit(None)).cast("int").alias("max_length"))
 
 
-def data_catalog(relations: dict[str, DataFrame], precision: int = 14) -> DataFrame:
+def data_catalog(relations: dict[str, DataFrame], precision: int = 14, parts: dict[str, tuple[str, list[str]]] | None = None) -> DataFrame:
     """One row per relation and column. Each relation is read once, whatever the number of columns.
 
+    ``parts`` names relations that consist of columns of another one, with all its rows. They are listed
+    like the others, but their columns are profiled together with those of that relation, not again.
     Distinct counts come from sketches of 2^precision counters, whose standard error is below 1 %
     at 14. All else is exact.
     """
     def profile(name: str, df: DataFrame) -> DataFrame:
-        columns = [column_profile(f, i, precision).alias(f"_{i}") for i, f in enumerate(df.schema.fields, 1)]
-        one = df.agg(*columns)
-        return one.select(F.lit(name).alias("relation"), F.inline(F.array(*[F.col(c) for c in one.columns])))
+        one = df.agg(*[column_profile(f, i, precision).alias(f"_{i}") for i, f in enumerate(df.schema.fields, 1)])
+        listed = {name: df.columns} | {part: columns for part, (whole, columns) in (parts or {}).items() if whole == name}
+        rows = [F.struct(F.lit(relation).alias("relation"), F.col(f"_{df.columns.index(c) + 1}").withField("position", F.lit(i)).alias("_profile"))
+                for relation, columns in listed.items() for i, c in enumerate(columns, 1)]
+        return one.select(F.inline(F.array(*rows))).select("relation", "_profile.*")
 
     return reduce(DataFrame.unionByName, [profile(*r) for r in relations.items()])

@@ -508,8 +508,8 @@ def data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, rows, NULLs, distinct values and range of every column in the five relations."""
     raw, reference = _raw(spark, data_dir), _reference(spark, data_dir)
     fact, dimension = _write_marts(Release(spark, run_dir(spark, "catalog")), raw, reference)
-    return catalog.data_catalog({"raw": raw, "staged": staged_of(raw), "metrics": fact.select(*METRIC_COLUMNS),
-                                 "fact": fact, "dimension": dimension})
+    return catalog.data_catalog({"raw": raw, "staged": staged_of(raw), "fact": fact, "dimension": dimension},
+                                parts={"metrics": ("fact", METRIC_COLUMNS)})
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
